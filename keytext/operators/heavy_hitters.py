@@ -1,0 +1,42 @@
+"""Misra-Gries frequent-items summaries of Arrow batches (mergeable, bounded size).
+
+A summary keeps at most ``capacity`` counters. Each batch is counted exactly and
+added in; when the summary grows past capacity, the (capacity+1)-th largest count
+is subtracted from every counter and non-positive ones are dropped. Every estimate
+is then at most the true count and at least the true count minus N / (capacity+1),
+and summaries of different partitions can simply be added.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def _shrink(summary: pd.Series, capacity: int) -> pd.Series:
+    if len(summary) <= capacity:
+        return summary
+    cut = summary.nlargest(capacity + 1).iloc[-1]
+    summary = summary - cut
+    return summary[summary > 0]
+
+
+def summarize_batches(batches: Iterator[pa.RecordBatch], col: str, capacity: int) -> Iterator[pa.RecordBatch]:
+    """One summary per partition: ``(word, count)`` rows plus a null-word row with N."""
+    summary = pd.Series(dtype="int64")
+    total = 0
+    for rb in batches:
+        values = rb.column(col)
+        total += len(values) - values.null_count
+        vc = pc.value_counts(values.drop_null())
+        if len(vc) == 0:
+            continue
+        batch = pd.Series(vc.field("counts").to_numpy(), index=vc.field("values").to_pylist())
+        summary = _shrink(summary.add(batch, fill_value=0).astype("int64"), capacity)
+    words = pa.array([*summary.index.tolist(), None], type=pa.string())
+    counts = pa.array(np.append(summary.to_numpy(dtype=np.int64), total), type=pa.int64())
+    yield pa.RecordBatch.from_arrays([words, counts], names=["word", "count"])
