@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from keytext.functions.text import sig_round
 from keytext.operators import textrank
+from keytext.operators.partitioning import spread
 
 # Python workers need not have this package installed: the kernel travels with the task.
 cloudpickle.register_pickle_by_value(textrank)
@@ -47,7 +48,7 @@ def score_articles(
         ]
     )
     fn = partial(textrank.score_batches, content_col=content_col, threshold=threshold, damping=damping, tol=tol)
-    return df.mapInArrow(fn, schema)
+    return spread(df).mapInArrow(fn, schema)
 
 
 def _nonempty(content_col: str) -> Column:
@@ -73,15 +74,29 @@ def textrank_convergence(df: DataFrame, keep: Iterable[str] = ("shard", "id"), c
     )
 
 
-def _indexed(content_col: str) -> Column:
-    """Array of (pos, sentence, score, key) structs; key is the score at 10 digits."""
+def _ranked(content_col: str) -> Column:
+    """The article's sentences as (neg_key, pos, sentence, score) structs, best first.
+
+    ``neg_key`` is the negated score at 10 significant digits, so an ascending sort
+    orders by score descending and then by position. Sorting once per article and
+    slicing prefixes keeps every selection below O(n log n).
+    """
     scores = F.col("scores")
-    return F.transform(
+    items = F.transform(
         F.col(content_col),
         lambda s, i: F.struct(
-            i.alias("pos"), s.alias("sentence"), scores[i].alias("score"), sig_round(scores[i]).alias("key")
+            (-sig_round(scores[i])).alias("neg_key"), i.alias("pos"), s.alias("sentence"), scores[i].alias("score")
         ),
     )
+    return F.sort_array(items)
+
+
+def _in_order(prefix: Column) -> Column:
+    """Back to document order, as (pos, sentence, score, key) structs."""
+    items = F.transform(
+        prefix, lambda z: F.struct(z.pos.alias("pos"), z.sentence.alias("sentence"), z.score.alias("score"), (-z.neg_key).alias("key"))
+    )
+    return F.sort_array(items)
 
 
 def select_top(scored: DataFrame, k: int = 10, content_col: str = "content") -> Column:
@@ -93,10 +108,13 @@ def select_top(scored: DataFrame, k: int = 10, content_col: str = "content") ->
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    items = _indexed(content_col)
-    keys = F.transform(F.col("scores"), lambda x: sig_round(x))
-    cutoff = F.element_at(F.sort_array(keys, asc=False), k)
-    return F.when(F.size("scores") <= k, items).otherwise(F.filter(items, lambda z: z.key >= cutoff))
+    ranked = _ranked(content_col)
+    keys = F.transform(ranked, lambda z: -z.neg_key)
+    n = F.size(keys)
+    kth = F.element_at(keys, k)
+    last_tie = n - F.array_position(F.reverse(keys), kth) + 1
+    keep = F.when(n <= k, n).otherwise(last_tie)
+    return F.when(F.col("scores").isNotNull(), _in_order(F.slice(ranked, 1, keep)))
 
 
 def top_sentences(df: DataFrame, k: int = 10, keep: Iterable[str] = ("shard", "id"), content_col: str = "content", **kw) -> DataFrame:
@@ -133,7 +151,9 @@ def sentences_above_kth(df: DataFrame, k: int = 10, keep: Iterable[str] = ("shar
     keep = list(keep)
     scored = score_articles(df.select(*keep, content_col).where(_nonempty(content_col)), content_col, **kw)
     cut = _with_cutoff(scored, k)
-    above = F.filter(_indexed(content_col), lambda z: z.key > F.col("cutoff"))
+    ranked = _ranked(content_col)
+    keys = F.transform(ranked, lambda z: -z.neg_key)
+    above = _in_order(F.slice(ranked, 1, F.array_position(keys, F.col("cutoff")) - 1))
     return cut.select(*keep, F.explode(above).alias("_z")).select(*keep, "_z.pos", "_z.sentence", "_z.score")
 
 
@@ -158,7 +178,7 @@ def sentence_edges(
     fn = partial(
         textrank.edge_batches, content_col=content_col, keep=keep, threshold=threshold, both_directions=both_directions
     )
-    return base.mapInArrow(fn, schema)
+    return spread(base).mapInArrow(fn, schema)
 
 
 def sentence_transitions(edges: DataFrame, key: Iterable[str]) -> DataFrame:
