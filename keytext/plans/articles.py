@@ -17,6 +17,10 @@ SELECT_ARTICLES_SQL = """
 SELECT id, words, title, content FROM articles WHERE content IS NOT NULL AND content <> ''
 """
 
+DEDUP_ARTICLES_SQL = """
+SELECT DISTINCT id, title, content, words, shard, source, published_at, fetched_at FROM articles
+"""
+
 CONFLICTING_ARTICLE_IDS_SQL = """
 SELECT id, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions
 FROM (SELECT id, title, content, count(*) AS n FROM articles WHERE id IS NOT NULL GROUP BY ALL)

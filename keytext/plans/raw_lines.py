@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keytext.functions.text import nonempty_content
 from keytext.operators import articles as art
 from keytext.operators import rake, sentences, sketches, terms
+from keytext.operators.partitioning import spread
 from keytext.plans.common import corpus_lines, stop_word_values
 from keytext.sources.json_lines import parse_article_lines as parse_lines
 from keytext.sources.json_lines import quarantine_bad_lines as quarantine_lines
@@ -47,7 +48,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = corpus_lines(spark, tables_dir).select("line_id", "shard", "line")
+    lines = spread(corpus_lines(spark, tables_dir).select("line_id", "shard", "line"))
     return art.prepare_articles(parse_lines(lines))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytext.operators import sentences as ops
-from keytext.operators.articles import ROW_KEY, article_sentences, with_row_key
+from keytext.operators.articles import ROW_KEY, article_sentences, attach_titles, with_row_key
 from keytext.plans.common import sentence_articles
 from keytext.sources.json_lines import read_articles_json, write_articles_json
 from keytext.workspace import fresh_dir
@@ -93,7 +93,7 @@ def key_sentence_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     """
     view = sentence_articles(spark, tables_dir).where(F.col("shard").between(0, 8))
     titles = view.select("shard", "id", "title")
-    joined = key_sentences(view, k).join(titles, ["shard", "id"], "inner")
+    joined = attach_titles(key_sentences(view, k), titles, on=["shard", "id"])
     out = out or fresh_dir(spark, "key-sentences")
     write_key_sentences(joined, out)
     return read_articles_json(spark, out, KEY_SENTENCE_SCHEMA).select("shard", "id", "sentence_list", "title")

@@ -89,3 +89,30 @@ def test_top_phrases_keep_at_most_ten(spark):
     d = tables_dir("sf0.01")
     top = keyphrases.rake_top_phrases(spark, d)
     assert top.agg(F.max("rank")).first()[0] <= 10
+
+
+def test_corpus_key_phrases_count_distinct_ids(spark):
+    d = tables_dir("sf0.01")
+    stops = stop_word_values(spark, d)
+    rows = spark.read.parquet(f"{d}/articles.parquet").where("content is not null and content != ''").collect()
+    ids = {}
+    for r in rows:
+        if r.id is None:
+            continue
+        for p, _ in brute.rake_ranked(r.content, stops, 10):
+            ids.setdefault(p, set()).add(r.id)
+    ranked = sorted(((len(v), p) for p, v in ids.items()), key=lambda x: (-x[0], x[1].encode("utf-32-be")))[:100]
+    want = [(i + 1, p, n) for i, (n, p) in enumerate(ranked)]
+    got = sorted(tuple(r) for r in keyphrases.corpus_key_phrases(spark, d).collect())
+    assert got == want
+
+
+def test_article_digest_combines_both_rankings(spark):
+    d = tables_dir("odd")
+    stops = stop_word_values(spark, d)
+    digest = keyphrases.article_digest(spark, d).collect()
+    rows = spark.read.parquet(f"{d}/articles.parquet").where("content is not null and content != ''").collect()
+    assert len(digest) == len(rows)
+    want = Counter((r.id, r.title, tuple(p for p, _ in brute.rake_ranked(r.content, stops, 5))) for r in rows)
+    assert Counter((r.id, r.title, tuple(r.phrases)) for r in digest) == want
+    assert all(len(r.keywords) <= 5 for r in digest)

@@ -9,6 +9,7 @@ from tests.conftest import assert_same_bag, duck, duck_bag, spark_bag, tables_di
 
 CASES = {
     "select_articles": (articles.select_articles, articles.SELECT_ARTICLES_SQL),
+    "dedup_articles": (articles.dedup_articles, articles.DEDUP_ARTICLES_SQL),
     "conflicting_article_ids": (articles.conflicting_article_ids, articles.CONFLICTING_ARTICLE_IDS_SQL),
     "shard_profile": (articles.shard_profile, articles.SHARD_PROFILE_SQL),
     "stop_word_list": (articles.stop_word_list, articles.STOP_WORD_LIST_SQL),

@@ -137,3 +137,63 @@ def test_key_sentence_job_joins_titles_within_shard(spark):
 def test_raw_key_sentences_have_one_row_per_kept_line(spark):
     d = tables_dir("sf0.01")
     assert raw_lines.raw_key_sentences(spark, d).count() == raw_lines.prepare_articles(spark, d).count()
+
+
+def test_cutoff_and_above_match_brute_force(spark, table):
+    d, _, walks = table
+    got_cut = Counter((r.shard, r.id, r.cutoff) for r in sentences.kth_distinct_score(spark, d).collect())
+    got_above = Counter((r.shard, r.id, r.pos) for r in sentences.sentences_above_kth(spark, d).collect())
+    want_cut, want_above = Counter(), Counter()
+    for r, s, _ in walks:
+        keys = [brute.sig(float(x)) for x in s]
+        distinct = sorted(set(keys), reverse=True)
+        if len(distinct) >= 10:
+            cut = distinct[9]
+            want_cut[(r.shard, r.id, cut)] += 1
+            for pos, key in enumerate(keys):
+                if key > cut:
+                    want_above[(r.shard, r.id, pos)] += 1
+    assert got_cut == want_cut
+    assert got_above == want_above
+
+
+def test_relations_and_convergence_match_brute_force(spark, table):
+    d, rows, walks = table
+    got_rel = Counter((r.shard, r.id, r.first, r.second) for r in sentences.sentence_relations(spark, d).collect())
+    got_conv = Counter(tuple(r) for r in sentences.textrank_convergence(spark, d).collect())
+    want_rel, want_conv = Counter(), Counter()
+    steps = {}
+    for r, _, t in walks:
+        steps.setdefault((r.shard, r.id, tuple(tuple(x) for x in r.content)), []).append(t)
+    for r in rows:
+        c = [list(x) for x in (r.content or [])]
+        if len(c) == 0:
+            continue
+        with np.errstate(invalid="ignore"):
+            sim = brute.similarity_matrix(c) if len(c) > 1 else np.zeros((1, 1))
+            off = ~np.eye(len(c), dtype=bool)
+            rel = (sim > 0.2) & off
+            edge = (sim > 0.5) & off
+        for i, j in zip(*np.nonzero(rel)):
+            want_rel[(r.shard, r.id, int(i), int(j))] += 1
+        w = np.where(edge, sim, 0.0)
+        rs = w.sum(axis=1)
+        isolated = int(np.sum(~(np.isfinite(rs) & (rs > 0))))
+        t = steps[(r.shard, r.id, tuple(tuple(x) for x in r.content))][0]
+        want_conv[(r.shard, r.id, len(c), int(np.triu(edge, 1).sum()), isolated, t)] += 1
+    assert got_rel == want_rel
+    assert got_conv == want_conv
+
+
+def test_raw_key_sentences_match_brute_force(spark):
+    d = tables_dir("sf0.01")
+    got = {r.line_id: r.sentence_list for r in raw_lines.raw_key_sentences(spark, d).collect()}
+    want = {}
+    for r in raw_lines.prepare_articles(spark, d).collect():
+        sents = [list(x) for x in r.sentence_list]
+        if sents:
+            s, _ = brute.textrank(sents)
+            want[r.line_id] = [sents[i] for i in brute.keep_top(list(s))]
+        else:
+            want[r.line_id] = []
+    assert got == want
