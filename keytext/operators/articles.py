@@ -37,6 +37,17 @@ def keyword_corpus(articles: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     )
 
 
+def by_row(df: DataFrame, key: str = ROW_KEY) -> DataFrame:
+    """Hash-partition rows on their row key, once per job.
+
+    Every per-row operator (term counts, RAKE, rankings, the title join) is keyed by
+    the row key first, so after this one exchange none of them shuffles again, and
+    every branch of a job that starts from the same partitioned corpus reuses the
+    same shuffle output instead of scanning the table again.
+    """
+    return df.repartition(key)
+
+
 def dedup_articles(df: DataFrame) -> DataFrame:
     """One row per distinct row, comparing every column (null equals null, lists by order)."""
     return df.distinct()

@@ -1,9 +1,9 @@
 """RAKE key phrases (Rose et al., 2010) as corpus operators.
 
-Each input row is scored on its own. The rows are hash-partitioned on their row key
-once; candidate counting, word scores (windows over ``(key, word)``), phrase sums
-and the final ranking are all keyed by the row key first, so none of them needs
-another shuffle.
+Each input row is scored on its own. Candidate counting, word scores (windows over
+``(key, word)``), phrase sums and the final ranking are all keyed by the row key
+first, so on rows hash-partitioned by that key (``articles.by_row``) none of them
+shuffles; ``rake_keyphrases`` partitions its input itself unless told it already is.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keytext.functions.stopwords import stop_word_pattern
 from keytext.functions.text import java_trim
-from keytext.operators.articles import ROW_KEY
+from keytext.operators.articles import ROW_KEY, by_row
 from keytext.operators.terms import rank_within
 
 # Clause delimiters: . ! ? , ; : tab backslash " ( ) ' U+2019 U+2013, or a hyphen
@@ -49,11 +49,7 @@ def rake_candidates(
     """``(key, *keep, phrase, occurrences, words)``: one row per row and distinct phrase."""
     keep = list(keep)
     pattern = stop_word_pattern(stop_words)
-    occ = (
-        df.select(key, *keep, text_col)
-        .repartition(key)
-        .select(key, *keep, F.explode(phrase_occurrences(F.col(text_col), pattern)).alias("phrase"))
-    )
+    occ = df.select(key, *keep, F.explode(phrase_occurrences(F.col(text_col), pattern)).alias("phrase"))
     return (
         occ.groupBy(key, *keep, "phrase")
         .agg(F.count("*").cast("bigint").alias("occurrences"))
@@ -104,14 +100,19 @@ def rake_keyphrases(
     text_col: str = "content",
     key: str = ROW_KEY,
     keep: Iterable[str] = ("id",),
+    partitioned: bool = False,
 ) -> DataFrame:
     """Whole RAKE ranking: ``(key, *keep, rank, phrase, score)``, rank from 1.
 
     Ranked by score descending at 10 significant digits, ties by phrase ascending;
-    ``k`` keeps only the best k phrases of each row.
+    ``k`` keeps only the best k phrases of each row. ``partitioned`` says the rows
+    are already hash-partitioned by ``key``.
     """
     keep = list(keep)
-    cands = rake_candidates(df, stop_words, text_col=text_col, key=key, keep=keep)
+    rows = df.select(key, *keep, text_col)
+    if not partitioned:
+        rows = by_row(rows, key)
+    cands = rake_candidates(rows, stop_words, text_col=text_col, key=key, keep=keep)
     scores = rake_phrase_scores(cands, key=key, keep=keep)
     ranked = rank_within(scores, [key], "score", "phrase", k)
     return ranked.select(key, *keep, F.col("rank").cast("int"), "phrase", "score")

@@ -49,14 +49,12 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
 def term_frequencies(corpus: DataFrame, keep: Iterable[str] = ("id",), key: str = ROW_KEY) -> DataFrame:
     """``(key, *keep, term, tf)``: occurrences of every token of every corpus row.
 
-    The corpus is hash-partitioned on its row key once; the per-row aggregation and
-    every later per-row window then run without another shuffle.
+    On a corpus partitioned by its row key (``by_row``) the per-row aggregation and
+    every later per-row window run without another shuffle.
     """
     keep = list(keep)
     return (
-        corpus.select(key, *keep, "words")
-        .repartition(key)
-        .select(key, *keep, F.explode("words").alias("term"))
+        corpus.select(key, *keep, F.explode("words").alias("term"))
         .groupBy(key, *keep, "term")
         .agg(F.count("*").cast("bigint").alias("tf"))
     )

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytext.operators import rake
-from keytext.operators.articles import ROW_KEY, keyword_corpus
+from keytext.operators.articles import ROW_KEY, by_row, keyword_corpus
+from keytext.operators.partitioning import materialize
 from keytext.operators.terms import tfidf_keywords
 from keytext.plans.common import articles, stop_word_values
 from keytext.plans.keywords import fitted_weights
 
 
-def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyword_corpus(articles(spark, tables_dir))
+def _corpus(spark: SparkSession, tables_dir: str, cols: tuple[str, ...] = ("id", "content")) -> DataFrame:
+    """Usable rows, keyed and partitioned by row once for the whole job."""
+    return by_row(keyword_corpus(articles(spark, tables_dir)).select(ROW_KEY, *cols))
 
 
 def rake_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,25 +38,25 @@ def rake_phrase_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rake_keyword_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable row's key phrases, scored and ranked from 1."""
-    ranked = rake.rake_keyphrases(_corpus(spark, tables_dir), stop_word_values(spark, tables_dir))
+    ranked = rake.rake_keyphrases(_corpus(spark, tables_dir), stop_word_values(spark, tables_dir), partitioned=True)
     return ranked.select("id", "rank", "phrase", "score")
 
 
 def rake_top_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable row's ten best key phrases."""
-    ranked = rake.rake_keyphrases(_corpus(spark, tables_dir), stop_word_values(spark, tables_dir), k=10)
+    ranked = rake.rake_keyphrases(_corpus(spark, tables_dir), stop_word_values(spark, tables_dir), k=10, partitioned=True)
     return ranked.select("id", "rank", "phrase", "score")
 
 
 def corpus_key_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 phrases found in the most articles' top-ten lists."""
-    top = rake.rake_keyphrases(_corpus(spark, tables_dir), stop_word_values(spark, tables_dir), k=10)
+    top = rake.rake_keyphrases(_corpus(spark, tables_dir), stop_word_values(spark, tables_dir), k=10, partitioned=True)
     return rake.corpus_key_phrases(top, n=100)
 
 
 def article_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable row: its title, five best RAKE phrases and five best TF-IDF keywords."""
-    corpus = _corpus(spark, tables_dir)
+    corpus = materialize(keyword_corpus(articles(spark, tables_dir)))
     phrases = rake.rake_keyphrases(corpus, stop_word_values(spark, tables_dir), k=5)
     _, _, _, weights = fitted_weights(corpus)
     keywords = tfidf_keywords(weights, k=5)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keytext.operators import terms
 from keytext.operators.articles import ROW_KEY, keyword_corpus
+from keytext.operators.partitioning import materialize
 from keytext.plans.common import articles
 
 # The shared corpus and vocabulary definition, as DuckDB SQL over the same tables.
@@ -89,19 +90,26 @@ def fitted_weights(corpus: DataFrame, keep: Iterable[str] = ("id",)):
     return tf, vocab, idf, terms.tfidf_weights(tf, idf)
 
 
-def _corpus(spark: SparkSession, tables_dir: str, extra: Iterable[str] = ()) -> DataFrame:
-    return keyword_corpus(articles(spark, tables_dir), extra)
+def _corpus(spark: SparkSession, tables_dir: str, extra: Iterable[str] = (), stored: bool = True) -> DataFrame:
+    """Usable rows without their text, keyed.
+
+    Jobs that read the corpus in several branches (term counts, corpus size, titles)
+    store it once (``stored``), so the raw text is scanned and filtered only once.
+    Per-row term counts are combined map-side, so no row-key shuffle is needed first.
+    """
+    corpus = keyword_corpus(articles(spark, tables_dir), extra).drop("content")
+    return materialize(corpus) if stored else corpus
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms in at least four usable rows, most frequent first, with counts."""
-    tf = terms.term_frequencies(_corpus(spark, tables_dir), keep=())
+    tf = terms.term_frequencies(_corpus(spark, tables_dir, stored=False), keep=())
     return terms.build_vocabulary(tf)
 
 
 def article_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw counts of vocabulary terms in each usable row."""
-    tf = terms.term_frequencies(_corpus(spark, tables_dir))
+    tf = terms.term_frequencies(_corpus(spark, tables_dir, stored=False))
     return terms.term_counts(tf, terms.build_vocabulary(tf)).select("id", "term", "tf")
 
 
