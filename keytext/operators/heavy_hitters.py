@@ -12,22 +12,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def _shrink(summary: pd.Series, capacity: int) -> pd.Series:
+def _shrink(summary: dict[str, int], capacity: int) -> dict[str, int]:
     if len(summary) <= capacity:
         return summary
-    cut = summary.nlargest(capacity + 1).iloc[-1]
-    summary = summary - cut
-    return summary[summary > 0]
+    counts = np.fromiter(summary.values(), dtype=np.int64, count=len(summary))
+    cut = int(np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1])
+    return {w: c - cut for w, c in summary.items() if c > cut}
 
 
 def summarize_batches(batches: Iterator[pa.RecordBatch], col: str, capacity: int) -> Iterator[pa.RecordBatch]:
     """One summary per partition: ``(word, count)`` rows plus a null-word row with N."""
-    summary = pd.Series(dtype="int64")
+    summary: dict[str, int] = {}
     total = 0
     for rb in batches:
         values = rb.column(col)
@@ -35,8 +34,9 @@ def summarize_batches(batches: Iterator[pa.RecordBatch], col: str, capacity: int
         vc = pc.value_counts(values.drop_null())
         if len(vc) == 0:
             continue
-        batch = pd.Series(vc.field("counts").to_numpy(), index=vc.field("values").to_pylist())
-        summary = _shrink(summary.add(batch, fill_value=0).astype("int64"), capacity)
-    words = pa.array([*summary.index.tolist(), None], type=pa.string())
-    counts = pa.array(np.append(summary.to_numpy(dtype=np.int64), total), type=pa.int64())
+        for w, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
+            summary[w] = summary.get(w, 0) + c
+        summary = _shrink(summary, capacity)
+    words = pa.array([*summary.keys(), None], type=pa.string())
+    counts = pa.array([*summary.values(), total], type=pa.int64())
     yield pa.RecordBatch.from_arrays([words, counts], names=["word", "count"])
