@@ -38,6 +38,41 @@ def _occurrence_keys(sent: np.ndarray, tok: np.ndarray) -> tuple[np.ndarray, np.
     return s, t.astype(np.int64) * width + occ
 
 
+# Sentence pairs generated at a time; bounds the transient memory of long articles.
+PAIR_CHUNK = 4_000_000
+
+
+def _merge(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    uniq, inverse = np.unique(codes, return_inverse=True)
+    return uniq, np.bincount(inverse, weights=counts).astype(np.int64)
+
+
+def _count_pairs(s: np.ndarray, partners: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Overlap count of every sentence pair sharing a key, as pair code ``i * n + j``.
+
+    Position p (sorted by key, then sentence) pairs with the next ``partners[p]``
+    positions of its key group. Pairs are generated in chunks of about PAIR_CHUNK
+    and folded into the running counts, so memory follows the distinct pairs.
+    """
+    ends = np.cumsum(partners)
+    bounds = np.searchsorted(ends, np.arange(PAIR_CHUNK, int(ends[-1]), PAIR_CHUNK), side="right")
+    starts = np.concatenate([[0], bounds])
+    stops = np.concatenate([bounds, [len(partners)]])
+    codes = np.empty(0, np.int64)
+    counts = np.empty(0, np.int64)
+    for a, b in zip(starts, stops):
+        part = partners[a:b]
+        total = int(part.sum())
+        if total == 0:
+            continue
+        left = np.repeat(np.arange(a, b), part)
+        first = np.cumsum(part) - part
+        right = left + 1 + (np.arange(total) - np.repeat(first, part))
+        chunk, chunk_counts = np.unique(s[left] * n + s[right], return_counts=True)
+        codes, counts = _merge(np.concatenate([codes, chunk]), np.concatenate([counts, chunk_counts]))
+    return codes, counts
+
+
 def similarity_pairs(sent: np.ndarray, tok: np.ndarray, lens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All pairs ``i < j`` with a positive overlap and their similarity (IEEE maths).
 
@@ -57,15 +92,10 @@ def similarity_pairs(sent: np.ndarray, tok: np.ndarray, lens: np.ndarray) -> tup
     ends = np.append(starts[1:], len(key))
     grp = np.cumsum(new_key) - 1
     partners = ends[grp] - np.arange(len(key)) - 1
-    total = int(partners.sum())
-    if total == 0:
+    if int(partners.sum()) == 0:
         return empty
-    left = np.repeat(np.arange(len(key)), partners)
-    first = np.cumsum(partners) - partners
-    right = left + 1 + (np.arange(total) - np.repeat(first, partners))
     n = len(lens)
-    codes = s[left] * n + s[right]
-    pair, overlap = np.unique(codes, return_counts=True)
+    pair, overlap = _count_pairs(s, partners, n)
     i = pair // n
     j = pair % n
     with np.errstate(divide="ignore", invalid="ignore"):

@@ -6,7 +6,6 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from keytext.plans import keyphrases, raw_lines, sentences
 from keytext.streaming import jobs
