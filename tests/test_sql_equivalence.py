@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Each query with DuckDB SQL beside it gives the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_duckdb_sql(spark, name, folder):
     query, sql = CASES[name]
     d = tables_dir(folder)
     assert_same_bag(spark_bag(query(spark, d)), duck_bag(duck(d), sql))
