@@ -60,6 +60,32 @@ SELECT r.id, c.title, r.rank::INTEGER AS rank, r.term, r.weight
 FROM ranked r JOIN corpus c USING (rid) WHERE r.rank <= 10"""
 )
 
+_KEYWORDS_SQL = (
+    """, ranked AS (SELECT rid, id, term, weight,
+       row_number() OVER (PARTITION BY rid ORDER BY """
+    + _SIG10.format(x="weight")
+    + """ DESC, term) AS rank FROM weights),
+keywords AS (SELECT r.id, c.title, r.rank::INTEGER AS rank, r.term, r.weight
+             FROM ranked r JOIN corpus c USING (rid) WHERE r.rank <= 10)
+"""
+)
+
+TFIDF_KEYWORDS_TEN_ARTICLES_SQL = (
+    "WITH "
+    + _CORPUS_SQL
+    + _KEYWORDS_SQL
+    + """SELECT * FROM keywords
+WHERE id IN (SELECT DISTINCT id FROM corpus WHERE id IS NOT NULL ORDER BY id LIMIT 10)"""
+)
+
+KEYWORD_ARTICLE_INDEX_SQL = (
+    "WITH "
+    + _CORPUS_SQL
+    + _KEYWORDS_SQL
+    + """SELECT term, count(DISTINCT id)::BIGINT AS n_articles, list(DISTINCT id ORDER BY id) AS ids
+FROM keywords WHERE id IS NOT NULL GROUP BY term"""
+)
+
 SOURCE_KEYWORDS_SQL = (
     "WITH "
     + _CORPUS_SQL

@@ -25,6 +25,8 @@ CASES = {
     "tfidf_weights": (keywords.tfidf_weights, keywords.TFIDF_WEIGHTS_SQL),
     "corpus_stats": (keywords.corpus_stats, keywords.CORPUS_STATS_SQL),
     "tfidf_keyword_job": (keywords.tfidf_keyword_job, keywords.TFIDF_KEYWORD_JOB_SQL),
+    "tfidf_keywords_ten_articles": (keywords.tfidf_keywords_ten_articles, keywords.TFIDF_KEYWORDS_TEN_ARTICLES_SQL),
+    "keyword_article_index": (keywords.keyword_article_index, keywords.KEYWORD_ARTICLE_INDEX_SQL),
     "source_keywords": (keywords.source_keywords, keywords.SOURCE_KEYWORDS_SQL),
     "daily_term_trends": (keywords.daily_term_trends, keywords.DAILY_TERM_TRENDS_SQL),
 }
