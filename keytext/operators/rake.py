@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytext.functions.stopwords import stop_word_pattern
-from keytext.functions.text import java_trim
+from keytext.functions.text import java_trim, utc_day
 from keytext.operators.articles import ROW_KEY, by_row
 from keytext.operators.terms import rank_within
 
@@ -130,3 +130,22 @@ def corpus_key_phrases(top: DataFrame, n: int = 100) -> DataFrame:
     order = [F.col("n_articles").desc(), F.col("phrase").asc()]
     best = per_phrase.orderBy(*order).limit(n)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "phrase", "n_articles")
+
+
+def daily_top_phrases(top: DataFrame, k: int = 20) -> DataFrame:
+    """Per UTC publication day, the ``k`` phrases in the most rows' top lists.
+
+    ``top`` holds ranked phrases with each row's ``published_at``; a row counts once
+    per phrase, repeated rows each count.
+    """
+    per_day = (
+        top.where(F.col("published_at").isNotNull())
+        .groupBy(utc_day(F.col("published_at")).alias("day"), "phrase")
+        .agg(F.count("*").cast("bigint").alias("n_articles"))
+    )
+    w = Window.partitionBy("day").orderBy(F.col("n_articles").desc(), F.col("phrase").asc())
+    return (
+        per_day.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("day", F.col("rank").cast("int"), "phrase", "n_articles")
+    )

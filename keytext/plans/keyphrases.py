@@ -72,3 +72,13 @@ def article_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(as_list(keywords, "term", "keywords"), ROW_KEY, "left")
         .select("id", "title", F.coalesce("phrases", empty).alias("phrases"), F.coalesce("keywords", empty).alias("keywords"))
     )
+
+
+def daily_phrase_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC publication day, the twenty phrases most often among rows' top-ten lists."""
+    corpus = keyword_corpus(articles(spark, tables_dir), extra=["published_at"])
+    dated = by_row(corpus.where(F.col("published_at").isNotNull()).select(ROW_KEY, "id", "content", "published_at"))
+    top = rake.rake_keyphrases(
+        dated, stop_word_values(spark, tables_dir), k=10, keep=["id", "published_at"], partitioned=True
+    )
+    return rake.daily_top_phrases(top, k=20)

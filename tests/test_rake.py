@@ -116,3 +116,24 @@ def test_article_digest_combines_both_rankings(spark):
     want = Counter((r.id, r.title, tuple(p for p, _ in brute.rake_ranked(r.content, stops, 5))) for r in rows)
     assert Counter((r.id, r.title, tuple(r.phrases)) for r in digest) == want
     assert all(len(r.keywords) <= 5 for r in digest)
+
+
+def test_daily_phrase_trends_match_plain_python(spark):
+    import datetime as dt
+
+    d = tables_dir("odd")
+    stops = stop_word_values(spark, d)
+    rows = spark.read.parquet(f"{d}/articles.parquet").where(
+        "content is not null and content != '' and published_at is not null"
+    ).collect()
+    counts = Counter()
+    for r in rows:
+        day = r.published_at.astimezone(dt.timezone.utc).date() if r.published_at.tzinfo else r.published_at.date()
+        for p, _ in brute.rake_ranked(r.content, stops, 10):
+            counts[(day, p)] += 1
+    by_day = {}
+    for (day, p), n in counts.items():
+        by_day.setdefault(day, []).append((-n, p.encode("utf-32-be"), p, n))
+    want = sorted((day, i + 1, p, n) for day, items in by_day.items() for i, (_, _, p, n) in enumerate(sorted(items)[:20]))
+    got = sorted(tuple(r) for r in keyphrases.daily_phrase_trends(spark, d).collect())
+    assert got == want
