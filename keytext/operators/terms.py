@@ -71,7 +71,15 @@ def build_vocabulary(tf: DataFrame, min_df: int = 4, max_size: int = DEFAULT_VOC
     stats = tf.groupBy("term").agg(
         F.sum("tf").cast("bigint").alias("term_count"), F.count("*").cast("bigint").alias("doc_freq")
     )
-    top = stats.where(F.col("doc_freq") >= min_df).orderBy(*order).limit(max_size)
+    qualified = stats.where(F.col("doc_freq") >= min_df)
+    # Exact pre-filter: the largest count c with at least max_size terms counted c or
+    # more, read off a histogram of counts (one row per distinct count). Only terms
+    # at or above it can be in the vocabulary, so the final ordered limit sees about
+    # max_size rows plus ties instead of every partition's top list.
+    histogram = qualified.groupBy("term_count").agg(F.count("*").alias("_n"))
+    running = F.sum("_n").over(Window.orderBy(F.col("term_count").desc()).rowsBetween(Window.unboundedPreceding, 0))
+    floor = histogram.withColumn("_cum", running).where(F.col("_cum") >= max_size).select(F.max("term_count")).scalar()
+    top = qualified.where(floor.isNull() | (F.col("term_count") >= floor)).orderBy(*order).limit(max_size)
     return top.select(
         (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_id"),
         "term",
