@@ -163,8 +163,12 @@ def sentence_edges(
     both_directions: bool = False,
     keep: Iterable[str] = ("shard", "id"),
     content_col: str = "content",
+    shares: bool = False,
 ) -> DataFrame:
-    """``(*keep, src, dst, weight)``: sentence pairs of one article above ``threshold``."""
+    """``(*keep, src, dst, weight)``: sentence pairs of one article above ``threshold``.
+
+    With ``shares`` the rows are the transition shares (see ``article_transitions``).
+    """
     keep = list(keep)
     base = df.select(*keep, content_col).where(F.col(content_col).isNotNull())
     schema = T.StructType(
@@ -176,11 +180,28 @@ def sentence_edges(
         ]
     )
     fn = partial(
-        textrank.edge_batches, content_col=content_col, keep=keep, threshold=threshold, both_directions=both_directions
+        textrank.edge_batches,
+        content_col=content_col,
+        keep=keep,
+        threshold=threshold,
+        both_directions=both_directions,
+        shares=shares,
     )
     return spread(base).mapInArrow(fn, schema)
 
 
+def article_transitions(
+    df: DataFrame, threshold: float = SIM_THRESHOLD, keep: Iterable[str] = ("shard", "id"), content_col: str = "content"
+) -> DataFrame:
+    """``(*keep, src, dst, prob)``: each sentence's outgoing weights as shares summing to 1.
+
+    Computed per article inside the graph kernel, so no edge is shuffled; sentences
+    whose weight sum is infinite, or who have no edge, give no rows.
+    """
+    edges = sentence_edges(df, threshold=threshold, keep=keep, content_col=content_col, shares=True)
+    return edges.withColumnRenamed("weight", "prob")
+
+
 def sentence_transitions(edges: DataFrame, key: Iterable[str]) -> DataFrame:
     """Normalise each sentence's outgoing weights into shares that sum to 1.
 

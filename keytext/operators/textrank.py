@@ -201,13 +201,28 @@ def score_batches(
         )
 
 
+def _transitions(n: int, i: np.ndarray, j: np.ndarray, w: np.ndarray):
+    """Both directions of each edge, as shares of the source's finite weight sum."""
+    row_sum = np.bincount(i, weights=w, minlength=n) + np.bincount(j, weights=w, minlength=n)
+    src, dst, ww = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([w, w])
+    live = np.isfinite(row_sum[src]) & (row_sum[src] > 0)
+    return src[live], dst[live], ww[live] / row_sum[src[live]]
+
+
 def edge_batches(
-    batches: Iterator[pa.RecordBatch], content_col: str, keep: list[str], threshold: float, both_directions: bool
+    batches: Iterator[pa.RecordBatch],
+    content_col: str,
+    keep: list[str],
+    threshold: float,
+    both_directions: bool,
+    shares: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """One row per sentence pair above ``threshold``: ``(*keep, src, dst, weight)``.
 
     ``src < dst`` unless ``both_directions``, which emits each pair both ways.
-    Infinite weights are kept; NaN never passes the threshold.
+    Infinite weights are kept; NaN never passes the threshold. With ``shares`` the
+    weight column holds each edge's share of its source sentence's weight sum, both
+    directions, leaving out sentences whose sum is infinite.
     """
     for rb in batches:
         b = _Batch(rb.column(content_col))
@@ -221,7 +236,9 @@ def edge_batches(
             i, j, sim = similarity_pairs(sent, tok, lens)
             edge = sim > threshold
             i, j, sim = i[edge], j[edge], sim[edge]
-            if both_directions:
+            if shares:
+                i, j, sim = _transitions(n, i, j, sim)
+            elif both_directions:
                 i, j, sim = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([sim, sim])
             rows.append(np.full(len(i), r, dtype=np.int64))
             src.append(i)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytext.operators import sentences as ops
-from keytext.operators.articles import ROW_KEY, article_sentences, attach_titles, with_row_key
+from keytext.operators.articles import article_sentences, attach_titles
 from keytext.plans.common import sentence_articles
 from keytext.sources.json_lines import read_articles_json, write_articles_json
 from keytext.workspace import fresh_dir
@@ -41,9 +41,7 @@ def sentence_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentence_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sentence's outgoing similarity weights as shares summing to 1."""
-    keyed = with_row_key(sentence_articles(spark, tables_dir).select("shard", "id", "content"))
-    edges = ops.sentence_edges(keyed, keep=(ROW_KEY, "shard", "id"))
-    return ops.sentence_transitions(edges, key=[ROW_KEY, "shard", "id"]).select("shard", "id", "src", "dst", "prob")
+    return ops.article_transitions(sentence_articles(spark, tables_dir)).select("shard", "id", "src", "dst", "prob")
 
 
 def textrank_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

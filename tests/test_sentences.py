@@ -13,7 +13,7 @@ from keytext.operators import sentences as ops
 from keytext.operators.articles import with_row_key
 from keytext.plans import raw_lines, sentences
 from tests import brute
-from tests.conftest import tables_dir
+from tests.conftest import spark_bag, tables_dir
 
 Z = 0.15**5
 
@@ -197,3 +197,11 @@ def test_raw_key_sentences_match_brute_force(spark):
         else:
             want[r.line_id] = []
     assert got == want
+
+
+def test_kernel_transitions_equal_window_transitions(spark):
+    d = tables_dir("sf0.01")
+    keyed = with_row_key(spark.read.parquet(f"{d}/sentence_articles.parquet").select("shard", "id", "content"))
+    edges = ops.sentence_edges(keyed, keep=("_row", "shard", "id"))
+    by_window = ops.sentence_transitions(edges, ["_row", "shard", "id"]).select("shard", "id", "src", "dst", "prob")
+    assert spark_bag(sentences.sentence_transitions(spark, d), places=9) == spark_bag(by_window, places=9)
