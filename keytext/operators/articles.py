@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytext.functions.stopwords import english_stop_words
@@ -48,9 +48,36 @@ def by_row(df: DataFrame, key: str = ROW_KEY) -> DataFrame:
     return df.repartition(key)
 
 
+# Microsecond timestamps in row fingerprints, so rows apart by a microsecond differ.
+_FINGERPRINT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def row_fingerprint(cols: list[str]) -> Column:
+    """SHA-256 of the null-aware JSON of the given columns."""
+    return F.sha2(F.to_json(F.struct(*cols), _FINGERPRINT_JSON), 256)
+
+
 def dedup_articles(df: DataFrame) -> DataFrame:
-    """One row per distinct row, comparing every column (null equals null, lists by order)."""
-    return df.distinct()
+    """One row per distinct row, comparing every column (null equals null, lists by order).
+
+    Only 32-byte fingerprints are shuffled to find repeated rows; the rows themselves
+    stay where they are and are joined to the (usually small) set of repeats, which
+    adaptive execution broadcasts when its measured size allows. Of each group of
+    copies the one with the smallest row key is kept.
+    """
+    cols = df.columns
+    keyed = with_row_key(df).withColumn("_fp", row_fingerprint(cols))
+    repeats = (
+        keyed.groupBy("_fp")
+        .agg(F.min(ROW_KEY).alias("_first"), F.count("*").alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_fp", "_first")
+    )
+    return (
+        keyed.join(repeats, "_fp", "left")
+        .where(F.col("_first").isNull() | (F.col(ROW_KEY) == F.col("_first")))
+        .select(*cols)
+    )
 
 
 def dedup_corpus_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +94,7 @@ def conflicting_article_ids(df: DataFrame) -> DataFrame:
     Versions are compared by a SHA-256 fingerprint of the null-aware JSON of the pair,
     so the shuffle carries 32 bytes per row instead of the text.
     """
-    version = F.sha2(F.to_json(F.struct("title", "content")), 256)
+    version = row_fingerprint(["title", "content"])
     per_version = df.where(F.col("id").isNotNull()).groupBy("id", version.alias("_v")).agg(F.count("*").alias("_n"))
     return (
         per_version.groupBy("id")

@@ -141,3 +141,26 @@ def test_word_count_sink_round_trip(spark):
     assert lines == ["(a,2)", "(b,(c),1)"]
     back = raw_lines.read_word_counts(spark, out)
     assert bag(back.collect()) == bag(counts.collect())
+
+
+def test_dedup_keeps_rows_that_differ_by_a_microsecond_or_a_null(spark):
+    import datetime as dt
+
+    from keytext.operators.articles import dedup_articles
+
+    t = dt.datetime(2026, 1, 1, 0, 0, 0, 1)
+    rows = [
+        (1, "a", ["x", ""], t),
+        (1, "a", ["x", ""], t),
+        (1, "a", ["x", ""], t + dt.timedelta(microseconds=1)),
+        (1, None, ["x", ""], t),
+        (None, None, None, None),
+        (None, None, None, None),
+        (1, "a", ["", "x"], t),
+    ]
+    df = spark.createDataFrame(rows, "id long, title string, words array<string>, ts timestamp")
+    distinct = []
+    for r in rows:
+        if r not in distinct:
+            distinct.append(r)
+    assert bag(dedup_articles(df).collect()) == bag(distinct)
