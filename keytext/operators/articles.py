@@ -81,10 +81,23 @@ def dedup_articles(df: DataFrame) -> DataFrame:
 
 
 def dedup_corpus_lines(lines: DataFrame) -> DataFrame:
-    """Keep the first arrival (smallest line_id) of each (shard, line) pair."""
-    first = F.min(F.struct("line_id", "received_at")).alias("_first")
-    return lines.groupBy("shard", "line").agg(first).select(
-        F.col("_first.line_id").alias("line_id"), "shard", "line", F.col("_first.received_at").alias("received_at")
+    """Keep the first arrival (smallest line_id) of each (shard, line) pair.
+
+    As in ``dedup_articles``, only (shard, fingerprint, line_id) triples are shuffled
+    to find re-sent lines; the lines stay in place and are joined to the repeats.
+    """
+    cols = lines.columns
+    fp = lines.withColumn("_fp", F.sha2(F.col("line"), 256))
+    repeats = (
+        fp.groupBy("shard", "_fp")
+        .agg(F.min("line_id").alias("_first"), F.count("*").alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("shard", "_fp", "_first")
+    )
+    return (
+        fp.join(repeats, ["shard", "_fp"], "left")
+        .where(F.col("_first").isNull() | (F.col("line_id") == F.col("_first")))
+        .select(*cols)
     )
 
 
