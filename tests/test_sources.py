@@ -164,3 +164,38 @@ def test_dedup_keeps_rows_that_differ_by_a_microsecond_or_a_null(spark):
         if r not in distinct:
             distinct.append(r)
     assert bag(dedup_articles(df).collect()) == bag(distinct)
+
+
+def test_key_sentence_rerun_replaces_shard_output(spark):
+    from keytext.plans import sentences as sentence_jobs
+
+    d = tables_dir("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="keytext-ks-"), "out")
+    first = sentence_jobs.key_sentence_job(spark, d, out=out).count()
+    again = sentence_jobs.key_sentence_job(spark, d, out=out)
+    assert again.count() == first
+    folders = sorted(f for f in os.listdir(out) if f.startswith("shard="))
+    assert folders == sorted(f"shard={r.shard}" for r in again.select("shard").distinct().collect())
+    text = spark.read.text(out).collect()
+    assert all('"title":null' not in r.value and '"shard"' not in r.value for r in text)
+
+
+def test_word_count_job_reads_shards_one_to_eight(spark):
+    root = tempfile.mkdtemp(prefix="keytext-wc-")
+    for n, lines in [(0, ["skip me"]), (1, ["a  b A"]), (2, ["a b."]), (9, ["never"])]:
+        os.makedirs(f"{root}/shard={n}")
+        with open(f"{root}/shard={n}/part-0.txt", "w") as fh:
+            fh.write("".join(l + "\n" for l in lines))
+    out = os.path.join(tempfile.mkdtemp(prefix="keytext-wc-out-"), "counts")
+    got = {r["word"]: r["count"] for r in raw_lines.word_count_job(spark, root, out).collect()}
+    assert got == {"a": 2, "A": 1, "b": 1, "b.": 1}
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["(A,1)", "(a,2)", "(b,1)", "(b.,1)"]
+
+
+def test_stop_list_file_reader(spark):
+    from keytext.sources.stoplist import read_stopwords
+
+    path = os.path.join(tempfile.mkdtemp(prefix="keytext-stop-"), "stop.txt")
+    with open(path, "w") as fh:
+        fh.write("#stop list made up for the test\nthe\n\n the \nVel\nvel\nc++\n")
+    assert sorted(r.word for r in read_stopwords(spark, path).collect()) == ["Vel", "c++", "the", "vel"]
