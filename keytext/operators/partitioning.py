@@ -10,7 +10,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     partitions (a small file with one row group is read as a single split).
 
     An input that already has enough splits, as any large table does, is returned
-    unchanged, so no shuffle is added where the scan is already parallel.
+    unchanged, so no shuffle is added where the scan is already parallel. Meant for
+    a freshly read table: on a plan that already shuffles, asking for its partition
+    count would run that shuffle early.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

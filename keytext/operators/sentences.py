@@ -1,7 +1,8 @@
 """Sentence graph, sentence ranking and key-sentence selection.
 
 Graph and walk run per article inside ``mapInArrow`` (see ``textrank``), which
-maps batches with no shuffle. Selection then works on each article's score array
+maps batches with no shuffle; callers reading a small single-split table spread it
+first (``partitioning.spread``) so every core gets articles. Selection then works on each article's score array
 with higher-order functions, so picking the best sentences never shuffles either;
 only the title join of the whole job does.
 """
@@ -18,7 +19,6 @@ from pyspark.sql import types as T
 
 from keytext.functions.text import sig_round
 from keytext.operators import textrank
-from keytext.operators.partitioning import spread
 
 # Python workers need not have this package installed: the kernel travels with the task.
 cloudpickle.register_pickle_by_value(textrank)
@@ -48,7 +48,7 @@ def score_articles(
         ]
     )
     fn = partial(textrank.score_batches, content_col=content_col, threshold=threshold, damping=damping, tol=tol)
-    return spread(df).mapInArrow(fn, schema)
+    return df.mapInArrow(fn, schema)
 
 
 def _nonempty(content_col: str) -> Column:
@@ -187,7 +187,7 @@ def sentence_edges(
         both_directions=both_directions,
         shares=shares,
     )
-    return spread(base).mapInArrow(fn, schema)
+    return base.mapInArrow(fn, schema)
 
 
 def article_transitions(

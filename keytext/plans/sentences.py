@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from keytext.operators import sentences as ops
 from keytext.operators.articles import article_sentences, attach_titles
-from keytext.plans.common import sentence_articles
+from keytext.operators.partitioning import spread
+from keytext.plans.common import sentence_articles as _sentence_table
 from keytext.sources.json_lines import read_articles_json, write_articles_json
 from keytext.workspace import fresh_dir
 
@@ -18,12 +19,17 @@ FROM sentence_articles,
 WHERE content IS NOT NULL
 """
 
+def sentence_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentence view, spread over the cores when it arrives in too few splits."""
+    return spread(_sentence_table(spark, tables_dir))
+
+
 KEY_SENTENCE_SCHEMA = "id bigint, sentence_list array<array<string>>, title string, shard int"
 
 
 def article_sentence_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per sentence, numbered from 0."""
-    return article_sentences(sentence_articles(spark, tables_dir))
+    return article_sentences(_sentence_table(spark, tables_dir))
 
 
 def sentence_similarity_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,9 +95,9 @@ def key_sentence_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     Titles are joined on (shard, id), so null ids drop and an id repeated m times in
     a shard yields m x m rows.
     """
-    view = sentence_articles(spark, tables_dir).where(F.col("shard").between(0, 8))
+    view = _sentence_table(spark, tables_dir).where(F.col("shard").between(0, 8))
     titles = view.select("shard", "id", "title")
-    joined = attach_titles(key_sentences(view, k), titles, on=["shard", "id"])
+    joined = attach_titles(key_sentences(spread(view), k), titles, on=["shard", "id"])
     out = out or fresh_dir(spark, "key-sentences")
     write_key_sentences(joined, out)
     return read_articles_json(spark, out, KEY_SENTENCE_SCHEMA).select("shard", "id", "sentence_list", "title")

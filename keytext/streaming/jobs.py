@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keytext.functions.text import nonempty_content, utc_day
 from keytext.operators import rake, sentences, terms
 from keytext.operators.articles import keyword_corpus
+from keytext.operators.partitioning import spread
 from keytext.plans.common import stop_word_values
 from keytext.sources.json_lines import parse_article_lines, quarantine_bad_lines
 from keytext.workspace import fresh_dir
@@ -181,7 +182,7 @@ def start_key_sentences(view: DataFrame, out: str, k: int = 10, until_done: bool
     """Pick the key sentences of every arriving sentence-view row (no title join)."""
 
     def build(batch: DataFrame) -> DataFrame:
-        scored = sentences.score_articles(batch.select("shard", "id", "title", "content"))
+        scored = sentences.score_articles(spread(batch.select("shard", "id", "title", "content")))
         return scored.select("shard", "id", "title", sentences.kept_sentence_list(scored, k).alias("sentence_list"))
 
     return _run(view, out, _batch_writer(out, {"summaries": build}), until_done=until_done)
