@@ -137,3 +137,23 @@ def test_daily_phrase_trends_match_plain_python(spark):
     want = sorted((day, i + 1, p, n) for day, items in by_day.items() for i, (_, _, p, n) in enumerate(sorted(items)[:20]))
     got = sorted(tuple(r) for r in keyphrases.daily_phrase_trends(spark, d).collect())
     assert got == want
+
+
+def test_random_texts_match_plain_python(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up fragments chosen to hit every cutting rule.
+    pieces = [
+        "data", "Data", "the", "them", "an", "and", "a", "c++", "tcp/ip", "3.5", "2018", "well-known", "isn't",
+        "state-of-the-art", "crème", "ΟΔΟΣ", "όδος", "_x_", "k++", "zx/ql", " - ", " – ", "’", "'", ",", ";", ":",
+        "!", "?", ".", "\t", "\n", "(", ")", '"', "\\", "  ", " ", "-", "e.g.", "Vel", "vel", "x-", "-y",
+    ]
+    stops = ["the", "an", "a", "and", "c++", "e.g.", "vel", "Vel", "isn't", "them"]
+    texts = ["".join(rng.choice(pieces) + rng.choice([" ", "", " "]) for _ in range(rng.randint(1, 40))) for _ in range(300)]
+    df = with_row_key(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, content string"))
+    got = Counter((r.id, r.rank, r.phrase, round(r.score, 9)) for r in rake.rake_keyphrases(df, stops).collect())
+    want = Counter(
+        (i, rank, p, round(s, 9)) for i, t in enumerate(texts) for rank, (p, s) in enumerate(brute.rake_ranked(t, stops), 1)
+    )
+    assert got == want
