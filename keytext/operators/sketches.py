@@ -19,10 +19,13 @@ HLL_LG_K = 14
 
 
 def approx_distinct(df: DataFrame, value: str, by: list[str], lg_k: int = HLL_LG_K, name: str = "approx") -> DataFrame:
-    """Per group, an HLL estimate of the number of distinct ``value``s (mergeable sketches)."""
-    return df.groupBy(*by).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).cast("double").alias(name)
-    )
+    """Per group, an HLL estimate of the number of distinct string ``value``s (mergeable).
+
+    The sketch skips empty strings, so each value is sketched as its UTF-8 bytes after
+    a one-byte prefix: '' counts like any other value, and nulls are still skipped.
+    """
+    tagged = F.concat(F.lit(b"\x01"), F.encode(F.col(value), "UTF-8"))
+    return df.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k)).cast("double").alias(name))
 
 
 def heavy_hitters_of(tokens: DataFrame, col: str = "word", support: float = 0.001, capacity: int = 10_000) -> DataFrame:

@@ -93,12 +93,9 @@ def stop_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HLL estimate of distinct tokens per shard."""
-    tokens = articles(spark, tables_dir).select("shard", F.explode("words").alias("term"))
-    shards = articles(spark, tables_dir).select("shard").distinct()
-    est = sketches.approx_distinct(tokens, "term", ["shard"], name="approx_terms")
-    return shards.join(est, "shard", "left").select(
-        "shard", F.coalesce("approx_terms", F.lit(0.0)).alias("approx_terms")
-    )
+    # explode_outer keeps shards whose rows have no tokens; the sketch skips the nulls.
+    tokens = articles(spark, tables_dir).select("shard", F.explode_outer("words").alias("term"))
+    return sketches.approx_distinct(tokens, "term", ["shard"], name="approx_terms")
 
 
 def approx_article_length_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

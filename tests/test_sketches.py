@@ -29,6 +29,13 @@ def test_distinct_terms_within_bounds(spark):
                 assert abs(got[shard] - n) <= 0.05 * n
 
 
+def test_empty_token_counts_and_empty_shards_are_zero(spark):
+    df = spark.createDataFrame([(1, None), (1, []), (2, ["a", "a", "b"]), (3, [""]), (3, ["", "x"])], "shard int, words array<string>")
+    tokens = df.select("shard", F.explode_outer("words").alias("term"))
+    got = sorted(tuple(r) for r in sketches.approx_distinct(tokens, "term", ["shard"]).collect())
+    assert got == [(1, 0.0), (2, 2.0), (3, 2.0)]
+
+
 def test_small_sets_are_exact(spark):
     df = spark.range(1000).select(F.lit(1).alias("g"), F.concat(F.lit("w"), F.col("id").cast("string")).alias("v"))
     assert sketches.approx_distinct(df, "v", ["g"]).first().approx == 1000.0
