@@ -10,27 +10,41 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up locally when it is missing."""
-    base = spark.conf.get(_CONF, None)
+    context = spark.sparkContext
+    base = spark.conf.get(_CONF, None) or context.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 f"{_CONF} is not set: jobs that write files need a folder every executor can reach"
             )
         base = tempfile.mkdtemp(prefix="keytext-")
-        spark.conf.set(_CONF, base)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of the job ``name``."""
     return f"{shared_dir(spark)}/keytext-{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and read it back.
+
+    Cuts the lineage at a columnar table that survives lost executors, so branches
+    that start here read only the columns they need. The files are intermediate:
+    the file system removes them when the session's process ends.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
