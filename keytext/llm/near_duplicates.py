@@ -5,7 +5,8 @@ text is one run, a text without words has an empty set and links with nothing. T
 documents link when their sets' Jaccard similarity reaches the threshold.
 
 1. Shingles are put in one global order, widespread ones last. Two sets that link must
-   share a shingle among their first few in that order, the prefix.
+   share several shingles among their first ones in that order, the prefix. How many
+   grows with the set, so that a shared passage alone rarely brings documents together.
 2. Documents with the same prefix and set size form one group, so copies count once.
 3. Groups that share a prefix shingle meet in a bucket, named after one group of those
    that hold the shingle. Similar groups thus meet once or twice, not once per shingle.
@@ -28,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from keytext.llm.components import connected_components
 from keytext.llm.textarrays import mix, sorted_distinct, text_bytes, window_hashes, word_hashes
@@ -37,6 +39,8 @@ from keytext.workspace import stored
 SHINGLE_WORDS = 5
 # Shingle frequencies are estimated in this many counters, whatever the corpus size.
 COUNTERS = 1 << 18
+# Share of a set, beyond one shingle, that prefixes must have in common.
+SHARED_PERCENT = 6
 # Sets compared at once in one task.
 BLOCK_SETS = 512
 
@@ -78,7 +82,9 @@ def _ordered(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def _prefix(ordered: np.ndarray, percent: int) -> np.ndarray:
-    return ordered[: len(ordered) + (-percent * len(ordered)) // 100 + 1] if len(ordered) else ordered
+    """Enough of the set to share ``1 + SHARED_PERCENT`` of the smaller set with any set it links with."""
+    size = len(ordered)
+    return ordered[: size + (-percent * size) // 100 + SHARED_PERCENT * size // 100 + 1] if size else ordered
 
 
 def _digest(values: np.ndarray, salt: int) -> int:
@@ -185,6 +191,14 @@ def _links(members: DataFrame, texts: DataFrame, keys: list[str], percent: int)
     return rows.groupBy(*keys).applyInArrow(_compare(percent), "a long, b long")
 
 
+def _with_partner(members: DataFrame, percent: int) -> DataFrame:
+    """Leaves out sets with no other set of a linkable size in their bucket."""
+    by_size = Window.partitionBy("bucket").orderBy("size")
+    smaller, larger = F.lag("size").over(by_size), F.lead("size").over(by_size)
+    partner = (100 * smaller >= percent * F.col("size")) | (100 * F.col("size") >= percent * larger)
+    return members.withColumn("partner", partner).where("partner").select("bucket", "node")
+
+
 def near_duplicate_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
@@ -198,7 +212,7 @@ def near_duplicate_components(
         "shingle-sets",
     )
     filled = summary.where("n_shingles > 0 and id is not null")
-    sets = filled.groupBy("set_a", "set_b").agg(F.min("id").alias("node"), F.min("prefix_group").alias("prefix_group"))
+    sets = filled.groupBy("set_a", "set_b").agg(F.min("id").alias("node"), F.min("prefix_group").alias("prefix_group"), F.max("n_shingles").alias("size"))
 
     postings = rows.select("text").mapInArrow(_postings(levels, percent), "shingle long, prefix_group long")
     shared = (
@@ -207,9 +221,20 @@ def near_duplicate_components(
         .where("bucket < last")
         .drop("last")
     )
-    met = postings.join(shared, "shingle").select("prefix_group", "bucket").distinct()
+    met = stored(postings.join(shared, "shingle").groupBy("prefix_group", "bucket").agg(F.count("*").alias("shared")), "meetings")
+    # The other set may be smaller, down to the threshold, and so may the share it asks for.
+    least = F.floor(F.floor(F.col("size") * percent / 100) * SHARED_PERCENT / 100) + 1
+    near = (
+        met.groupBy("prefix_group")
+        .agg(F.sum("shared").alias("shared"))
+        .join(sets.select("prefix_group", "size").distinct(), "prefix_group")
+        .where(F.col("shared") >= least)
+        .select("prefix_group")
+    )
+    met = met.join(near, "prefix_group").select("prefix_group", "bucket")
     alone = sets.groupBy("prefix_group").count().where("count > 1").select("prefix_group", F.col("prefix_group").alias("bucket"))
-    members = stored(met.unionByName(alone).distinct().join(sets, "prefix_group").select("bucket", "node"), "buckets")
+    members = stored(met.unionByName(alone).distinct().join(sets, "prefix_group").select("bucket", "node", "size"), "buckets")
+    members = _with_partner(members, percent)
 
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     blocked = members.join(sizes, "bucket").withColumns(
