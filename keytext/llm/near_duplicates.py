@@ -40,7 +40,7 @@ SHINGLE_WORDS = 5
 # Shingle frequencies are estimated in this many counters, whatever the corpus size.
 COUNTERS = 1 << 18
 # Share of a set, beyond one shingle, that prefixes must have in common.
-SHARED_PERCENT = 6
+SHARED_PERCENT = 12
 # Sets compared at once in one task.
 BLOCK_SETS = 512
 
