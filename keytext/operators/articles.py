@@ -122,7 +122,7 @@ def shard_profile(df: DataFrame) -> DataFrame:
     counts = df.groupBy("shard").agg(
         F.count("*").alias("n_rows"),
         F.sum(nonempty_content("content").cast("long")).alias("n_usable"),
-        F.sum(F.coalesce(F.size("words"), F.lit(0))).cast("bigint").alias("n_tokens"),
+        F.sum(F.coalesce(F.array_size("words"), F.lit(0))).cast("bigint").alias("n_tokens"),
         F.sum(F.col("id").isNull().cast("long")).alias("n_null_ids"),
     )
     terms = (

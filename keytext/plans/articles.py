@@ -101,7 +101,7 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_article_length_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of usable articles' token counts."""
     lengths = articles(spark, tables_dir).where(nonempty_content("content")).select(
-        F.coalesce(F.size("words"), F.lit(0)).cast("bigint").alias("length")
+        F.coalesce(F.array_size("words"), F.lit(0)).cast("bigint").alias("length")
     )
     return sketches.approx_percentiles(lengths, "length", [0.5, 0.9, 0.99])
 

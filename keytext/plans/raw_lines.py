@@ -10,6 +10,7 @@ from keytext.operators import articles as art
 from keytext.operators import rake, sentences, sketches, terms
 from keytext.operators.partitioning import spread
 from keytext.plans.common import corpus_lines, stop_word_values
+from keytext.sources.json_lines import content_is_string
 from keytext.sources.json_lines import parse_article_lines as parse_lines
 from keytext.sources.json_lines import quarantine_bad_lines as quarantine_lines
 from keytext.sources.text_files import read_lines, read_shards, write_word_counts
@@ -89,7 +90,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_rake_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw lines to each parsed article's ten best RAKE phrases."""
     lines = corpus_lines(spark, tables_dir).select("line_id", "shard", "line")
-    parsed = parse_lines(lines).where(nonempty_content("content"))
+    parsed = parse_lines(lines.where(content_is_string(F.col("line")))).where(nonempty_content("content"))
     ranked = rake.rake_keyphrases(parsed, stop_word_values(spark, tables_dir), k=10, key="line_id", keep=["id"])
     return ranked.select("line_id", "id", "rank", "phrase", "score")
 
@@ -112,7 +113,7 @@ def shard_lines(spark: SparkSession, shard_root: str, lo: int | None = None, hi:
 
 
 # A saved count line: the word, a comma, the count; the word may hold commas itself.
-_COUNT_LINE = r"^\((.*),(-?[0-9]+)\)$"
+_COUNT_LINE = r"(?s)^\((.*),(-?[0-9]+)\)\z"
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:

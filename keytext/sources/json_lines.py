@@ -24,8 +24,8 @@ ARTICLE_SCHEMA = T.StructType(
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Fields a raw line may carry; anything else in the object is ignored.
-_LINE_SCHEMA = "id string, title string, content string, _corrupt_record string"
-_LINE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+_LINE_SCHEMA = "line struct<id: string, title: string, content: string>"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def write_articles_json(df: DataFrame, path: str, partition_col: str = "shard", mode: str = "errorifexists") -> None:
@@ -58,11 +58,18 @@ def read_articles_json(
 
 
 def _parsed(line: Column) -> Column:
-    return F.from_json(line, _LINE_SCHEMA, _LINE_OPTIONS)
+    """The line's object, or null if the line is anything but one valid JSON object.
+
+    The parser stops after the first value, so text behind it would pass. Inside an
+    outer object and as the only item of a list, it does not.
+    """
+    inside = F.from_json(F.concat(F.lit('{"line":'), line, F.lit("}")), _LINE_SCHEMA, _STRICT)["line"]
+    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", _STRICT)
+    return F.when(F.array_size(items) == 1, inside)
 
 
 def _is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return parsed.isNotNull()
 
 
 def parse_article_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -82,7 +89,8 @@ def parse_article_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def _content_is_string(line: Column) -> Column:
+def content_is_string(line: Column) -> Column:
+    """Whether the line's object has a text as its content, or none that can be told."""
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$.content", "variant"))
     # A line that the variant parser rejects (duplicate keys) keeps the JSON reader's verdict.
     return kind.isNull() | (kind == F.lit("STRING"))
@@ -100,10 +108,10 @@ def quarantine_bad_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     p = F.col("_j")
     content = p["content"]
     reason = (
-        F.when(line.rlike(r"^\s*$"), F.lit("blank"))
+        F.when(line.rlike(r"(?U)^\s*$"), F.lit("blank"))
         .when(~_is_object(p), F.lit("malformed"))
         .when(content.isNull() | (content == F.lit("")), F.lit("no_content"))
-        .when(~_content_is_string(line), F.lit("no_content"))
+        .when(~content_is_string(line), F.lit("no_content"))
     )
     return (
         lines.select(*keep, line, _parsed(line).alias("_j"))

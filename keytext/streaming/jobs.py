@@ -24,19 +24,16 @@ from keytext.plans.common import stop_word_values
 from keytext.sources.json_lines import parse_article_lines, quarantine_bad_lines
 from keytext.workspace import fresh_dir
 
-# Publication days stay open this long after the newest publication seen, longer
-# than the latest fetches (about 40 days), so no late row is dropped.
-LATE_ROW_ALLOWANCE = "60 days"
-
 
 def read_table_stream(spark: SparkSession, folder: str, name: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (only ``<name>.parquet`` if given), oldest first."""
+    """Stream a folder's Parquet files, or those of the table ``<name>.parquet`` in it, oldest first.
+
+    The table may be one file or a folder of part files.
+    """
+    # Streams take a single file only where a pattern finds it, hence the bracket.
+    path = folder if name is None else f"{folder.rstrip('/')}/{name}.parque[t]"
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    static = spark.read
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-        static = static.option("pathGlobFilter", f"{name}.parquet")
-    return reader.schema(static.parquet(folder).schema).parquet(folder)
+    return reader.schema(spark.read.parquet(path).schema).parquet(path)
 
 
 def _batch_writer(out: str, tables: dict[str, Callable[[DataFrame], DataFrame]]):
@@ -146,24 +143,26 @@ def streaming_rake_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAILY_SCHEMA = "day date, term string, n_docs bigint"
 
 
-def start_daily_term_counts(articles: DataFrame, out: str, allowance: str = LATE_ROW_ALLOWANCE, until_done: bool = True) -> StreamingQuery:
-    """Per UTC publication day and token, the rows containing it, updated as rows arrive."""
-    rows = (
-        articles.where(nonempty_content("content") & F.col("published_at").isNotNull())
-        .withWatermark("published_at", allowance)
-        .select(
-            F.window("published_at", "1 day").alias("day_window"),
+def start_daily_term_counts(articles: DataFrame, out: str, until_done: bool = True) -> StreamingQuery:
+    """Per UTC publication day and token, the arriving rows that contain it.
+
+    Every batch stores its own counts and readers add them up, so the stream keeps no
+    state and counts rows of any age, also after one dated ahead.
+    """
+
+    def count(batch: DataFrame) -> DataFrame:
+        rows = batch.where(nonempty_content("content") & F.col("published_at").isNotNull()).select(
+            utc_day(F.col("published_at")).alias("day"),
             F.explode(F.array_distinct(F.coalesce("words", F.array().cast("array<string>")))).alias("term"),
         )
-    )
-    counts = rows.groupBy("day_window", "term").agg(F.count("*").cast("bigint").alias("n_docs"))
-    emit = lambda b: b.select(utc_day(F.col("day_window.start")).alias("day"), "term", "n_docs")
-    return _run(counts, out, _batch_writer(out, {"updates": emit}), mode="update", until_done=until_done)
+        return rows.groupBy("day", "term").agg(F.count("*").cast("bigint").alias("n_docs"))
+
+    return _run(articles, out, _batch_writer(out, {"counts": count}), until_done=until_done)
 
 
 def daily_term_totals(spark: SparkSession, out: str) -> DataFrame:
-    updates = read_output(spark, out, "updates", DAILY_SCHEMA)
-    return updates.groupBy("day", "term").agg(F.max("n_docs").cast("bigint").alias("n_docs"))
+    counts = read_output(spark, out, "counts", DAILY_SCHEMA)
+    return counts.groupBy("day", "term").agg(F.sum("n_docs").cast("bigint").alias("n_docs"))
 
 
 def streaming_daily_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keytext.operators.articles import prepare_articles
 from keytext.plans import articles as article_jobs
 from keytext.plans import raw_lines
+from keytext.plans.raw_lines import read_word_counts
 from keytext.sources.json_lines import ARTICLE_SCHEMA, parse_article_lines, quarantine_bad_lines
 from keytext.sources.text_files import read_shards, write_word_counts
 from tests.conftest import bag, spark_bag, tables_dir
@@ -199,3 +200,20 @@ def test_stop_list_file_reader(spark):
     with open(path, "w") as fh:
         fh.write("#stop list made up for the test\nthe\n\n the \nVel\nvel\nc++\n")
     assert sorted(r.word for r in read_stopwords(spark, path).collect()) == ["Vel", "c++", "the", "vel"]
+
+
+def test_only_one_valid_object_a_line_passes(spark):
+    # Deliberately broken lines, made up for the test.
+    bad = ['{"id":1,"content":"x"} trailing', '{"id":1}{"id":2}', "{'id':1}", '{"id":NaN}', '{"id":1}, "y":{"a":2}', '{"id":1}}', '[{"id":1}]', "5"]
+    good = ['{"id":1,"content":"x"}', ' {"id":"2"} ', "{}"]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate([*good, *bad, "\u00a0\u3000"])], "n int, line string")
+    assert sorted(r.n for r in parse_article_lines(rows).collect()) == [0, 1, 2]
+    reasons = {r.n: r.reason for r in quarantine_bad_lines(rows).collect()}
+    assert reasons == {1: "no_content", 2: "no_content", **{3 + k: "malformed" for k in range(len(bad))}, 11: "blank"}
+
+
+def test_word_counts_keep_line_separators_inside_words(spark):
+    words = ["a\rb", "c\x85", "\u2028d", "e\r"]
+    out = tempfile.mkdtemp(prefix="keytext-counts-") + "/counts"
+    write_word_counts(spark.createDataFrame([(w, 2) for w in words], "word string, count long"), out)
+    assert sorted(r.word for r in read_word_counts(spark, out).collect()) == sorted(words)

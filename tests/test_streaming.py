@@ -79,3 +79,20 @@ def test_streaming_key_sentences_match_batch_selection(spark):
     view = spark.read.parquet(f"{d}/sentence_articles.parquet")
     want = spark_bag(sentences.key_sentences(view))
     assert got == want
+
+
+def test_daily_term_counts_take_rows_of_any_age(spark):
+    src, out = tempfile.mkdtemp(prefix="keytext-src-"), tempfile.mkdtemp(prefix="keytext-out-")
+    schema = "content string, words array<string>, published_at timestamp"
+    for day in (dt.datetime(2026, 5, 1), dt.datetime(2027, 5, 1), dt.datetime(2025, 1, 1), dt.datetime(2026, 5, 1)):
+        spark.createDataFrame([("x", ["a", "a"], day)], schema).coalesce(1).write.mode("append").parquet(src)
+        jobs.start_daily_term_counts(jobs.read_table_stream(spark, src), out)
+    got = {str(r.day): r.n_docs for r in jobs.daily_term_totals(spark, out).collect()}
+    assert got == {"2026-05-01": 2, "2027-05-01": 1, "2025-01-01": 1}
+
+
+def test_tables_stored_as_folders_stream(spark):
+    folder = tempfile.mkdtemp(prefix="keytext-tables-")
+    lines = spark.createDataFrame(_lines(0, ["a b", "b", "c"]), LINE_SCHEMA)
+    lines.repartition(3).write.parquet(f"{folder}/corpus_lines.parquet")
+    assert_same_bag(spark_bag(jobs.streaming_word_count(spark, folder)), bag([("a", 1), ("b", 2), ("c", 1)]))
