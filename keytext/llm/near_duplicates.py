@@ -41,6 +41,8 @@ SHINGLE_WORDS = 5
 COUNTERS = 1 << 18
 # Share of a set, beyond one shingle, that prefixes must have in common.
 SHARED_PERCENT = 12
+# Holders of a shingle that may be widespread are counted in this many parts first.
+HOLDER_PARTS = 256
 # Sets compared at once in one task.
 BLOCK_SETS = 512
 
@@ -112,7 +114,7 @@ def _summaries(levels: np.ndarray, percent: int):
 def _postings(levels: np.ndarray, percent: int):
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, firsts, seen = [], [np.empty(0, np.uint64)], set()
+            groups, firsts, parts, seen = [], [np.empty(0, np.uint64)], [np.empty(0, np.int32)], set()
             for text in text_bytes(batch.column("text")):
                 shingles = shingle_set(text)
                 first = _prefix(_ordered(shingles, levels), percent)
@@ -121,18 +123,42 @@ def _postings(levels: np.ndarray, percent: int):
                     seen.add(group)
                     groups.append(group)
                     firsts.append(first)
+                    widespread = first >> np.uint64(56) > 0
+                    parts.append(np.where(widespread, 1 + group % HOLDER_PARTS, 0).astype(np.int32))
             sizes = [len(first) for first in firsts[1:]]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate(firsts).view(np.int64)),
+                    pa.array(np.concatenate(parts)),
                     pa.array(np.repeat(np.array(groups, np.int64), sizes)),
                 ],
-                ["shingle", "prefix_group"],
+                ["shingle", "part", "prefix_group"],
             )
 
     return postings
 
 
+def _meetings(postings: DataFrame) -> DataFrame:
+    """How many prefix shingles bring a group into a bucket, for shingles of two groups or more.
+
+    The postings cross the network once: the bounds of each shingle's part and the join
+    with them use the same exchange. Only the bounds of widespread shingles, at most
+    one row for each part, meet in a second, small one. The part is read back from an aggregate, as a filter on the
+    key itself would move below the exchange and make it a different one.
+    """
+    placed = postings.repartition("shingle", "part")
+    bounds = placed.groupBy("shingle", "part").agg(
+        F.min("prefix_group").alias("bucket"), F.max("prefix_group").alias("last"), F.max("part").alias("held_in")
+    )
+    every_part = Window.partitionBy("shingle")
+    widespread = bounds.where("held_in > 0").withColumns(
+        {"bucket": F.min("bucket").over(every_part), "last": F.max("last").over(every_part)}
+    )
+    shared = bounds.where("held_in = 0").unionByName(widespread).where("bucket < last").drop("last", "held_in")
+    met = placed.join(shared.hint("merge"), ["shingle", "part"])
+    return met.groupBy("prefix_group", "bucket").agg(F.count("*").alias("shared"))
+
+
 def linked_sets(
     nodes: np.ndarray, sets: list[np.ndarray], known: np.ndarray, pivots: np.ndarray, percent: int
 ) -> list[tuple[int, int]]:
@@ -214,14 +240,10 @@ def near_duplicate_components(
     filled = summary.where("n_shingles > 0 and id is not null")
     sets = filled.groupBy("set_a", "set_b").agg(F.min("id").alias("node"), F.min("prefix_group").alias("prefix_group"), F.max("n_shingles").alias("size"))
 
-    postings = rows.select("text").mapInArrow(_postings(levels, percent), "shingle long, prefix_group long")
-    shared = (
-        postings.groupBy("shingle")
-        .agg(F.min("prefix_group").alias("bucket"), F.max("prefix_group").alias("last"))
-        .where("bucket < last")
-        .drop("last")
+    postings = rows.select("text").mapInArrow(
+        _postings(levels, percent), "shingle long not null, part int not null, prefix_group long not null"
     )
-    met = stored(postings.join(shared, "shingle").groupBy("prefix_group", "bucket").agg(F.count("*").alias("shared")), "meetings")
+    met = stored(_meetings(postings), "meetings")
     # The other set may be smaller, down to the threshold, and so may the share it asks for.
     least = F.floor(F.floor(F.col("size") * percent / 100) * SHARED_PERCENT / 100) + 1
     near = (
