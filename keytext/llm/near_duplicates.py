@@ -217,6 +217,21 @@ def _links(members: DataFrame, texts: DataFrame, keys: list[str], percent: int)
     return rows.groupBy(*keys).applyInArrow(_compare(percent), "a long, b long")
 
 
+def _telling(met: DataFrame, percent: int) -> DataFrame:
+    """Leaves out groups that share too little to link, and the buckets that others stand in for.
+
+    Groups that link share at least ``least`` prefix shingles. If each stays away from
+    its smallest buckets, as long as these hold fewer than half as many, one bucket is
+    left where both are. The other set may be smaller, down to the threshold, and so may
+    the number it asks for.
+    """
+    least = F.floor(F.floor(F.col("size") * percent / 100) * SHARED_PERCENT / 100) + 1
+    group = Window.partitionBy("prefix_group")
+    up_to_here = group.orderBy("shared", "bucket").rowsBetween(Window.unboundedPreceding, 0)
+    counted = met.withColumns({"all": F.sum("shared").over(group), "smallest": F.sum("shared").over(up_to_here)})
+    return counted.where((F.col("all") >= least) & (2 * F.col("smallest") >= least)).select("prefix_group", "bucket")
+
+
 def _with_partner(members: DataFrame, percent: int) -> DataFrame:
     """Leaves out sets with no other set of a linkable size in their bucket."""
     by_size = Window.partitionBy("bucket").orderBy("size")
@@ -244,16 +259,7 @@ def near_duplicate_components(
         _postings(levels, percent), "shingle long not null, part int not null, prefix_group long not null"
     )
     met = stored(_meetings(postings), "meetings")
-    # The other set may be smaller, down to the threshold, and so may the share it asks for.
-    least = F.floor(F.floor(F.col("size") * percent / 100) * SHARED_PERCENT / 100) + 1
-    near = (
-        met.groupBy("prefix_group")
-        .agg(F.sum("shared").alias("shared"))
-        .join(sets.select("prefix_group", "size").distinct(), "prefix_group")
-        .where(F.col("shared") >= least)
-        .select("prefix_group")
-    )
-    met = met.join(near, "prefix_group").select("prefix_group", "bucket")
+    met = _telling(met.join(sets.select("prefix_group", "size").distinct(), "prefix_group"), percent)
     alone = sets.groupBy("prefix_group").count().where("count > 1").select("prefix_group", F.col("prefix_group").alias("bucket"))
     members = stored(met.unionByName(alone).distinct().join(sets, "prefix_group").select("bucket", "node", "size"), "buckets")
     members = _with_partner(members, percent)
