@@ -60,45 +60,19 @@ def row_fingerprint(cols: list[str]) -> Column:
 def dedup_articles(df: DataFrame) -> DataFrame:
     """One row per distinct row, comparing every column (null equals null, lists by order).
 
-    Only 32-byte fingerprints are shuffled to find repeated rows; the rows themselves
-    stay where they are and are joined to the (usually small) set of repeats, which
-    adaptive execution broadcasts when its measured size allows. Of each group of
-    copies the one with the smallest row key is kept.
+    One scan and one shuffle; copies within a partition are merged before it.
     """
-    cols = df.columns
-    keyed = with_row_key(df).withColumn("_fp", row_fingerprint(cols))
-    repeats = (
-        keyed.groupBy("_fp")
-        .agg(F.min(ROW_KEY).alias("_first"), F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("_fp", "_first")
-    )
-    return (
-        keyed.join(repeats, "_fp", "left")
-        .where(F.col("_first").isNull() | (F.col(ROW_KEY) == F.col("_first")))
-        .select(*cols)
-    )
+    return df.distinct()
 
 
 def dedup_corpus_lines(lines: DataFrame) -> DataFrame:
     """Keep the first arrival (smallest line_id) of each (shard, line) pair.
 
-    As in ``dedup_articles``, only (shard, fingerprint, line_id) triples are shuffled
-    to find re-sent lines; the lines stay in place and are joined to the repeats.
+    One scan and one shuffle; copies within a partition are merged before it.
     """
-    cols = lines.columns
-    fp = lines.withColumn("_fp", F.sha2(F.col("line"), 256))
-    repeats = (
-        fp.groupBy("shard", "_fp")
-        .agg(F.min("line_id").alias("_first"), F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("shard", "_fp", "_first")
-    )
-    return (
-        fp.join(repeats, ["shard", "_fp"], "left")
-        .where(F.col("_first").isNull() | (F.col("line_id") == F.col("_first")))
-        .select(*cols)
-    )
+    others = [c for c in lines.columns if c not in ("shard", "line", "line_id")]
+    first = [F.min_by(c, "line_id").alias(c) for c in others]
+    return lines.groupBy("shard", "line").agg(F.min("line_id").alias("line_id"), *first).select(*lines.columns)
 
 
 def conflicting_article_ids(df: DataFrame) -> DataFrame:

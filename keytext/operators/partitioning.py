@@ -18,18 +18,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's shared checkpoint folder and read it back.
-
-    Jobs whose branches all start from the same prepared corpus (vocabulary, weights,
-    corpus size, titles) then scan the stored rows instead of re-reading and
-    re-filtering the raw text per branch. The stored rows keep their partitioning,
-    so a corpus partitioned by row key stays co-located for every per-row step, and
-    the lineage is cut, so a lost executor recomputes from the stored rows.
-    """
-    from keytext.workspace import shared_dir
-
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

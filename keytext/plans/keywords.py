@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytext.operators import terms
-from keytext.operators.articles import ROW_KEY, keyword_corpus
-from keytext.operators.partitioning import materialize
+from keytext.operators.articles import by_row, keyword_corpus
 from keytext.plans.common import articles
 
 # The shared corpus and vocabulary definition, as DuckDB SQL over the same tables.
@@ -108,41 +107,41 @@ SELECT day, rank::INTEGER AS rank, term, n_docs::BIGINT AS n_docs FROM ranked WH
 )
 
 
+def _row_terms(corpus: DataFrame, keep: Iterable[str] = ("id",)) -> DataFrame:
+    """Term counts of every row. Token lists are partitioned by row once, before they are
+    exploded, so neither the counts nor a later ranking within rows shuffles terms."""
+    return terms.term_frequencies(by_row(corpus), keep=keep)
+
+
 def fitted_weights(corpus: DataFrame, keep: Iterable[str] = ("id",)):
     """Fit vocabulary and IDF on the whole corpus: ``(tf, vocab, idf, weights)``."""
-    tf = terms.term_frequencies(corpus, keep=keep)
+    tf = _row_terms(corpus, keep)
     vocab = terms.build_vocabulary(tf)
     idf = terms.inverse_doc_freq(vocab, corpus)
     return tf, vocab, idf, terms.tfidf_weights(tf, idf)
 
 
-def _corpus(spark: SparkSession, tables_dir: str, extra: Iterable[str] = (), stored: bool = True) -> DataFrame:
-    """Usable rows without their text, keyed.
-
-    Jobs that read the corpus in several branches (term counts, corpus size, titles)
-    store it once (``stored``), so the raw text is scanned and filtered only once.
-    Per-row term counts are combined map-side, so no row-key shuffle is needed first.
-    """
-    corpus = keyword_corpus(articles(spark, tables_dir), extra).drop("content")
-    return materialize(corpus) if stored else corpus
+def _corpus(spark: SparkSession, tables_dir: str, extra: Iterable[str] = ()) -> DataFrame:
+    """Usable rows without their text, keyed; every branch reads only the columns it needs."""
+    return keyword_corpus(articles(spark, tables_dir), extra).drop("content")
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms in at least four usable rows, most frequent first, with counts."""
-    tf = terms.term_frequencies(_corpus(spark, tables_dir, stored=False), keep=())
+    tf = _row_terms(_corpus(spark, tables_dir), keep=())
     return terms.build_vocabulary(tf)
 
 
 def article_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw counts of vocabulary terms in each usable row."""
-    tf = terms.term_frequencies(_corpus(spark, tables_dir, stored=False))
+    tf = _row_terms(_corpus(spark, tables_dir))
     return terms.term_counts(tf, terms.build_vocabulary(tf)).select("id", "term", "tf")
 
 
 def inverse_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smoothed inverse document frequency of every vocabulary term."""
     corpus = _corpus(spark, tables_dir)
-    tf = terms.term_frequencies(corpus, keep=())
+    tf = _row_terms(corpus, keep=())
     return terms.inverse_doc_freq(terms.build_vocabulary(tf), corpus)
 
 
@@ -155,36 +154,34 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable rows, vocabulary size and row-term pairs."""
     corpus = _corpus(spark, tables_dir)
-    tf = terms.term_frequencies(corpus, keep=())
+    tf = _row_terms(corpus, keep=())
     return terms.corpus_stats(corpus, tf, terms.build_vocabulary(tf))
 
 
-def _keyword_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    corpus = _corpus(spark, tables_dir)
-    _, _, _, weights = fitted_weights(corpus)
-    return corpus, terms.tfidf_keywords(weights, k=10)
+def _keyword_rows(spark: SparkSession, tables_dir: str, keep: Iterable[str] = ("id",)) -> DataFrame:
+    _, _, _, weights = fitted_weights(_corpus(spark, tables_dir), keep)
+    return terms.tfidf_keywords(weights, k=10)
 
 
 def tfidf_keyword_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable row's ten heaviest terms, with its own title."""
-    corpus, kw = _keyword_rows(spark, tables_dir)
-    return kw.join(corpus.select(ROW_KEY, "title"), ROW_KEY).select(
+    return _keyword_rows(spark, tables_dir, keep=("id", "title")).select(
         "id", "title", F.col("rank").cast("int"), "term", "weight"
     )
 
 
 def tfidf_keywords_ten_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword lists of the rows with the ten smallest ids, from a whole-corpus fit."""
-    corpus, kw = _keyword_rows(spark, tables_dir)
+    corpus = _corpus(spark, tables_dir)
+    tf, _, idf, _ = fitted_weights(corpus, keep=("id", "title"))
     first_ids = corpus.where(F.col("id").isNotNull()).select("id").distinct().orderBy("id").limit(10)
-    shown = corpus.select(ROW_KEY, "id", "title").join(F.broadcast(first_ids), "id", "left_semi")
-    return kw.drop("id").join(shown, ROW_KEY).select("id", "title", F.col("rank").cast("int"), "term", "weight")
+    shown = terms.tfidf_weights(tf.join(F.broadcast(first_ids), "id", "left_semi"), idf)
+    return terms.tfidf_keywords(shown, k=10).select("id", "title", F.col("rank").cast("int"), "term", "weight")
 
 
 def keyword_article_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each keyword with the ids of the articles listing it."""
-    _, kw = _keyword_rows(spark, tables_dir)
-    return terms.keyword_article_index(kw)
+    return terms.keyword_article_index(_keyword_rows(spark, tables_dir))
 
 
 def source_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,5 +193,5 @@ def source_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_term_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC publication day, the twenty vocabulary terms in the most rows."""
     corpus = _corpus(spark, tables_dir, ["published_at"])
-    tf = terms.term_frequencies(corpus, keep=("published_at",))
+    tf = _row_terms(corpus, keep=("published_at",))
     return terms.daily_term_trends(tf, terms.build_vocabulary(tf), k=20)
