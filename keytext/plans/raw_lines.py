@@ -84,7 +84,7 @@ def top_raw_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter raw tokens (at least 0.1% of all tokens) with approximate counts."""
     tokens = terms.raw_tokens(spread(corpus_lines(spark, tables_dir).select("line")))
-    return sketches.heavy_hitters_of(tokens, "word", support=0.001, capacity=10_000)
+    return sketches.heavy_hitters_of(tokens, "word", support=0.001)
 
 
 def raw_rake_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,14 @@ def test_small_sets_are_exact(spark):
     assert sketches.approx_distinct(df, "v", ["g"]).first().approx == 1000.0
 
 
+def test_groups_up_to_a_thousand_values_are_exact(spark):
+    df = spark.range(300_000).select(
+        F.when(F.col("id") % 300 > 0, F.col("id") % 300).alias("g"), F.concat(F.lit("w"), F.col("id").cast("string")).alias("v")
+    )
+    got = sketches.approx_distinct(df, "v", ["g"])
+    assert got.count() == 300 and got.where("approx <> 1000").count() == 0
+
+
 def test_heavy_hitters_bounds(spark):
     d = tables_dir("sf0.1")
     lines = spark.read.parquet(f"{d}/corpus_lines.parquet").select("line").collect()
@@ -56,12 +64,19 @@ def test_heavy_hitters_bounds(spark):
         assert abs(c - counts[w]) <= 0.0001 * n
 
 
-def test_heavy_hitters_with_tiny_capacity(spark):
-    # 100 copies of "hot" among 900 distinct tokens; two counters must still find it.
-    tokens = ["hot"] * 100 + [f"cold{i}" for i in range(900)]
-    df = spark.createDataFrame([(t,) for t in tokens], "word string").repartition(4)
-    got = {r.word: r.approx_count for r in sketches.heavy_hitters_of(df, support=0.05, capacity=20).collect()}
-    assert "hot" in got and 100 - 1000 / 21 <= got["hot"] <= 100
+def test_heavy_hitters_among_more_tokens_than_the_sketch_follows(spark):
+    # "hot" makes up a tenth of the tokens; the others are all distinct.
+    rows = spark.range(200_000).select(
+        F.when(F.col("id") % 10 == 0, "hot").otherwise(F.concat(F.lit("cold"), F.col("id").cast("string"))).alias("word")
+    )
+    got = {r.word: r.approx_count for r in sketches.heavy_hitters_of(rows, support=0.05, tracked=512).collect()}
+    assert set(got) == {"hot"} and abs(got["hot"] - 20_000) <= 200_000 * 3.5 / 512
+
+
+def test_heavy_hitters_skip_nulls_and_empty_tables(spark):
+    rows = spark.createDataFrame([("a",), (None,), (None,), ("",)], "word string")
+    assert {tuple(r) for r in sketches.heavy_hitters_of(rows).collect()} == {("a", 1), ("", 1)}
+    assert sketches.heavy_hitters_of(rows.limit(0)).collect() == []
 
 
 def test_length_percentiles_rank_property(spark):
