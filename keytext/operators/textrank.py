@@ -42,39 +42,34 @@ def _occurrence_keys(sent: np.ndarray, tok: np.ndarray) -> tuple[np.ndarray, np.
 PAIR_CHUNK = 4_000_000
 
 
-def _merge(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    uniq, inverse = np.unique(codes, return_inverse=True)
-    return uniq, np.bincount(inverse, weights=counts).astype(np.int64)
-
-
-def _count_pairs(s: np.ndarray, partners: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_pairs(s: np.ndarray, partners: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Overlap count of every sentence pair sharing a key, as pair code ``i * n + j``.
 
     Position p (sorted by key, then sentence) pairs with the next ``partners[p]``
-    positions of its key group. Pairs are generated in chunks of about PAIR_CHUNK
-    and folded into the running counts, so memory follows the distinct pairs.
+    positions of its key group. Positions are taken sentence by sentence, in blocks of
+    whole sentences with about PAIR_CHUNK pairs, so each pair is counted in one block.
     """
-    ends = np.cumsum(partners)
-    bounds = np.searchsorted(ends, np.arange(PAIR_CHUNK, int(ends[-1]), PAIR_CHUNK), side="right")
-    starts = np.concatenate([[0], bounds])
-    stops = np.concatenate([bounds, [len(partners)]])
-    codes = np.empty(0, np.int64)
-    counts = np.empty(0, np.int64)
-    for a, b in zip(starts, stops):
-        part = partners[a:b]
+    order = np.argsort(s, kind="stable")
+    last_of_sentence = np.append(np.flatnonzero(np.diff(s[order])), len(s) - 1)
+    pairs_so_far = np.cumsum(partners[order])[last_of_sentence]
+    block = (pairs_so_far - 1) // PAIR_CHUNK
+    stops = last_of_sentence[np.append(np.flatnonzero(np.diff(block)), len(block) - 1)] + 1
+    for a, b in zip(np.append(0, stops[:-1]), stops):
+        at = order[a:b]
+        part = partners[at]
         total = int(part.sum())
-        if total == 0:
-            continue
-        left = np.repeat(np.arange(a, b), part)
-        first = np.cumsum(part) - part
-        right = left + 1 + (np.arange(total) - np.repeat(first, part))
-        chunk, chunk_counts = np.unique(s[left] * n + s[right], return_counts=True)
-        codes, counts = _merge(np.concatenate([codes, chunk]), np.concatenate([counts, chunk_counts]))
-    return codes, counts
+        if total:
+            left = np.repeat(at, part)
+            right = left + 1 + np.arange(total) - np.repeat(np.cumsum(part) - part, part)
+            yield np.unique(s[left] * n + s[right], return_counts=True)
+
 
+def similarity_pairs(
+    sent: np.ndarray, tok: np.ndarray, lens: np.ndarray, threshold: float = 0.0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs ``i < j`` more similar than ``threshold`` and their similarity (IEEE maths).
 
-def similarity_pairs(sent: np.ndarray, tok: np.ndarray, lens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All pairs ``i < j`` with a positive overlap and their similarity (IEEE maths).
+    Pairs that share no token are never listed, whatever the threshold.
 
     ``sent`` and ``tok`` give, per token of the article, its sentence number and an
     integer token id; ``lens`` the length of every sentence.
@@ -95,13 +90,15 @@ def similarity_pairs(sent: np.ndarray, tok: np.ndarray, lens: np.ndarray) -> tup
     if int(partners.sum()) == 0:
         return empty
     n = len(lens)
-    pair, overlap = _count_pairs(s, partners, n)
-    i = pair // n
-    j = pair % n
-    with np.errstate(divide="ignore", invalid="ignore"):
+    with np.errstate(divide="ignore"):
         logs = np.log(lens.astype(np.float64))
-        sim = overlap / (logs[i] + logs[j])
-    return i, j, sim
+        found = []
+        for pair, overlap in _count_pairs(s, partners, n):
+            i, j = pair // n, pair % n
+            sim = overlap / (logs[i] + logs[j])
+            edge = sim > threshold
+            found.append((i[edge], j[edge], sim[edge]))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def lazy_walk(n: int, i: np.ndarray, j: np.ndarray, w: np.ndarray, damping: float, tol: float):
@@ -114,15 +111,11 @@ def lazy_walk(n: int, i: np.ndarray, j: np.ndarray, w: np.ndarray, damping: floa
     keep = live[src] & live[dst]
     src, dst, ww = src[keep], dst[keep], ww[keep]
     coef = ww / row_sum[src]
-    dense = n <= 2048 and len(src) * 4 >= n * n
-    if dense:
-        m = np.zeros((n, n))
-        np.add.at(m, (dst, src), coef)
     s = np.ones(n)
     steps = 0
     stay = 1.0 - damping
     while True:
-        flow = m @ s if dense else np.bincount(dst, weights=s[src] * coef, minlength=n)
+        flow = np.bincount(dst, weights=s[src] * coef, minlength=n)
         new = stay * s + damping * flow
         steps += 1
         diff = float(np.max(np.abs(new - s))) if n else 0.0
@@ -184,13 +177,12 @@ def score_batches(
                 n_edges.append(0)
                 n_iso.append(0)
                 continue
-            i, j, sim = similarity_pairs(sent, tok, lens)
-            edge = sim > threshold
-            s, t, iso = lazy_walk(n, i[edge], j[edge], sim[edge], damping, tol)
+            i, j, sim = similarity_pairs(sent, tok, lens, threshold)
+            s, t, iso = lazy_walk(n, i, j, sim, damping, tol)
             flat.append(s)
             offsets.append(offsets[-1] + n)
             steps.append(t)
-            n_edges.append(int(edge.sum()))
+            n_edges.append(len(i))
             n_iso.append(iso)
         values = pa.array(np.concatenate(flat) if flat else np.empty(0), type=pa.float64())
         mask = pa.array(~b.valid)
@@ -233,9 +225,7 @@ def edge_batches(
             n, sent, tok, lens = b.article(r)
             if n < 2:
                 continue
-            i, j, sim = similarity_pairs(sent, tok, lens)
-            edge = sim > threshold
-            i, j, sim = i[edge], j[edge], sim[edge]
+            i, j, sim = similarity_pairs(sent, tok, lens, threshold)
             if shares:
                 i, j, sim = _transitions(n, i, j, sim)
             elif both_directions:
