@@ -145,6 +145,11 @@ def test_fingerprints(spark):
     near = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
     got = [r[0] for r in spark.createDataFrame(rows, "a string, b string").coalesce(1).select(near).collect()]
     assert got[0] == got[3] == 1 and 0.4 < got[1] <= 0.6 and got[2] < 0.05 and got[4] == 0
+    apart = words(80, 300)
+    apart[3], apart[-3] = "changed", "differs"
+    edits = spark.createDataFrame([(text, " ".join(apart)), ("ab" * 400 + text, "ba" * 30 + text)], "a string, b string")
+    both_ends, repeats = (r[0] for r in edits.coalesce(1).select(near).collect())
+    assert 0.85 < both_ends < 1 and 0.4 < repeats < 0.9
     one = fingerprints.PrefixHashes(np.array([5, 6, 7, 5, 6, 7], np.uint32))
     spans = one.spans(np.array([0, 3, 1]), np.array([3, 6, 4]))
     assert spans[0] == spans[1] != spans[2]
