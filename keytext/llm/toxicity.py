@@ -1,8 +1,11 @@
 """Toxicity by compression distance: which of two dictionaries shortens a text more.
 
 Two Zstandard dictionaries are made from labelled documents, one of toxic text and one
-of ordinary text. Every word of a document is a window: it is compressed with both, and
-counts as a hit if the toxic dictionary saves more bytes than a threshold. Threshold
+of ordinary text. Every word of a document is a window of up to 12 bytes. It is
+compressed with both, and counts as a hit if the toxic dictionary saves more bytes than
+a threshold. Where text runs on without white space, windows overlap: one starts after
+every mark, and in long words and in scripts written without spaces one starts at every
+character, so no part of a run goes unread. Threshold
 and hit counts are calibrated on labelled documents that made no dictionary.
 
 Documents are labelled, not words, so most of a toxic document is ordinary. The toxic
@@ -20,8 +23,10 @@ error.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +40,43 @@ from keytext.llm.textarrays import text_bytes
 from keytext.sources.tables import read_table
 
 _MARKS = b".,!?;:|\"'()$&%#*"
+# Marks inside a run: ASCII ones, general punctuation, CJK and full-width marks.
+_INNER = re.compile(
+    rb"(?:[!-/:-@\[-`{-~]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\x84\x88-\x9f]|\xef\xbc[\x81-\x8f\x9a-\xa0])+"
+)
+_CHARACTER = re.compile(rb"[^\x80-\xbf]")
+_WIDE = re.compile(rb"[\xe0-\xff]")
 # Letters of a word that are looked at, and the shortest beginning that can tell.
 _LONGEST, _SHORTEST = 12, 3
 _DICTIONARY_BYTES = 1 << 16
 _STORE_WORDS = 400_000
+# Longer runs are not stored whole, only their windows.
+_STORE_BYTES = 64
 _THRESHOLDS = range(4, 21, 2)
 _SYMBOLS = np.random.default_rng(11).integers(0, 2**64, (_LONGEST + 1, 256), np.uint64)
 
 
+def _windows(run: bytes) -> list[bytes]:
+    """The windows of a run between white space, which together hold all of its letters."""
+    run = run.strip(_MARKS)
+    if len(run) <= _LONGEST and run.isalnum():
+        return [run]
+    windows, start = [], 0
+    for mark in [*_INNER.finditer(run), None]:
+        part = run[start : mark.start()] if mark else run[start:]
+        if mark:
+            # A word can also be spelled with marks inside.
+            windows.append(run[start : start + _LONGEST])
+            start = mark.end()
+        if len(part) > _LONGEST or _WIDE.search(part):
+            windows.extend(part[at.start() : at.start() + _LONGEST] for at in _CHARACTER.finditer(part))
+        elif part:
+            windows.append(part)
+    return windows
+
+
 def _words(text: bytes) -> list[bytes]:
-    return [word.strip(_MARKS)[:_LONGEST] for word in text.lower().split()]
+    return [window for run in text.lower().split() for window in _windows(run)]
 
 
 def _symbols(word: bytes) -> bytes:
@@ -87,7 +119,7 @@ def telling_beginnings(toxic: list[bytes], ordinary: list[bytes]) -> tuple[list[
 
 
 class WindowSavings(dict):
-    """Bytes that the toxic dictionary saves over the ordinary one, by word."""
+    """Bytes that the toxic dictionary saves over the ordinary one, by run and window of the run."""
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         super().__init__()
@@ -101,19 +133,30 @@ class WindowSavings(dict):
             )
             for content in (toxic, ordinary)
         )
+        self._by_window: dict[bytes, int] = {}
+
+    def _saved(self, window: bytes) -> int:
+        saved = self._by_window.get(window)
+        if saved is None:
+            symbols = _symbols(window + b" ")
+            saved = len(self._ordinary.compress(symbols)) - len(self._toxic.compress(symbols))
+            if len(self._by_window) >= _STORE_WORDS:
+                self._by_window.clear()
+            self._by_window[window] = saved
+        return saved
 
-    def __missing__(self, word: bytes) -> int:
-        core = word.strip(_MARKS)[:_LONGEST]
-        if core != word:
-            saved = self[core]
-        else:
-            window = _symbols(core + b" ")
-            saved = len(self._ordinary.compress(window)) - len(self._toxic.compress(window))
-        if len(self) >= _STORE_WORDS:
-            self.clear()
-        self[word] = saved
+    def __missing__(self, run: bytes) -> tuple[int, ...]:
+        saved = tuple(map(self._saved, _windows(run)))
+        if len(run) <= _STORE_BYTES:
+            if len(self) >= _STORE_WORDS:
+                self.clear()
+            self[run] = saved
         return saved
 
+    def of_text(self, text: bytes) -> np.ndarray:
+        """The savings of all windows of a text."""
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, text.lower().split())), np.int64)
+
 
 def _measures(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(hits)), np.log1p(hits), np.log1p(words)], 1)
@@ -145,7 +188,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column, sample: in
     model = {"toxic": contents[0].rjust(16, b"\0"), "ordinary": contents[1].rjust(16, b"\0")}
     savings = WindowSavings(**model)
     aside = np.flatnonzero(turn == 0)
-    found = [np.array([savings[word] for word in texts[at].lower().split()], int) for at in aside]
+    found = [savings.of_text(texts[at]) for at in aside]
     size, label = np.array([len(x) for x in found]), toxic[aside]
     best = None
     for threshold in _THRESHOLDS:
@@ -175,9 +218,9 @@ def toxicity_score(text: Column, model: dict) -> Column:
         savings, threshold = _stores[key], model["threshold"]
         hits, sizes = [], []
         for value in text_bytes(texts):
-            words = value.tobytes().lower().split()
-            sizes.append(len(words))
-            hits.append(sum(map(threshold.__le__, map(savings.__getitem__, words))))
+            saved = savings.of_text(value.tobytes())
+            sizes.append(len(saved))
+            hits.append(np.count_nonzero(saved >= threshold))
         measures = _measures(np.array(hits, float), np.array(sizes, float))
         return pa.array(1 / (1 + np.exp(-measures @ model["weights"])), pa.float64())
 

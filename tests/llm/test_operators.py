@@ -190,6 +190,25 @@ def test_classifiers_tell_labels_apart(spark):
         quality_model(docs, labels.where("quality = 1"), learn)
 
 
+def test_toxic_words_inside_runs_without_spaces(spark):
+    # Made-up words: 坏蛋 and zorgle stand for toxic ones, far from the start of a run.
+    draw, rows = random.Random(7), []
+    for k in range(240):
+        signs = draw.choices([chr(c) for c in range(0x4E00, 0x4E50)], k=90)
+        found = [w + "/" + v for w, v in zip(words(500 + k, 40), words(900 + k, 40))]
+        if k % 4 == 0:
+            signs[30:30] = signs[61:61] = "坏蛋"
+            found[10] += "-zorgle"
+            found[20] += "/zorgle"
+        rows.append((k, "".join(signs) if k % 8 < 4 else " ".join(found), int(k % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for script in ("doc_id % 8 < 4", "doc_id % 8 >= 4"):
+        part = table.where(script)
+        model = toxicity_model(part.select("doc_id", "text"), part.select("doc_id", "toxic"), F.col("doc_id") < 160)
+        scored = part.where("doc_id >= 160").select("toxic", toxicity_score(F.col("text"), model).alias("t")).toPandas()
+        assert ((scored.t > 0.3) == (scored.toxic == 1)).mean() > 0.9
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert line_dedup.drop_repeated_lines(none).count() == 0
