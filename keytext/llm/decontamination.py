@@ -11,8 +11,12 @@ bands of diagonals, only bands that reach the bound are kept, and banded alignme
 decides. Documents are read where they lie; passages travel to them in blocks of
 bounded size, so neither table has to fit anywhere.
 
-Null texts hold nothing. Passages below ``min_bytes`` are too short to tell from chance
-and are left out; equal passages are reported under each of their ids.
+Passages below ``edit_bytes`` resemble too much by chance once edited, so they have to
+occur unedited, and not as part of longer words. Scripts written without spaces have no
+such word limits. Passages below eight bytes say nothing about a document and are left
+out.
+
+Null texts hold nothing. Equal passages are reported under each of their ids.
 """
 
 from __future__ import annotations
@@ -66,12 +70,14 @@ def _cell(grams: np.ndarray) -> np.ndarray:
 class PassageIndex:
     """The q-grams of a block of passages, by value."""
 
-    def __init__(self, passages: list[bytes], edit_rate: float):
+    def __init__(self, passages: list[bytes], edit_rate: float, edit_bytes: int):
         self.texts = [plain_text(np.frombuffer(text, np.uint8))[0] for text in passages]
+        self.short = [len(text) < edit_bytes for text in self.texts]
         grams = [_grams(text) for text in self.texts]
         sizes = np.array([len(g) for g in grams])
         # An edit budget that leaves at least one shared q-gram to ask for.
-        self.edits = np.minimum(np.array([int(edit_rate * len(t)) for t in self.texts]), (sizes - 1) // Q)
+        allowed = [0 if short else int(edit_rate * len(t)) for t, short in zip(self.texts, self.short)]
+        self.edits = np.minimum(np.array(allowed), (sizes - 1) // Q)
         self.least = sizes - Q * self.edits
         values = np.concatenate(grams)
         order = np.argsort(values, kind="stable")
@@ -131,8 +137,30 @@ def aligned(passage: np.ndarray, text: np.ndarray, first: int, width: int, edits
     return spent, max(first + start, 0), min(first + end + len(passage), len(text))
 
 
-def _search(ids: list, passages: list[bytes], edit_rate: float, id_name: str):
-    index = PassageIndex(passages, edit_rate)
+def _spaced(letter: str) -> bool:
+    """Whether this is a letter or digit of a script that puts spaces between words."""
+    unspaced = "\u0e00" <= letter < "\u10a0" or "\u1780" <= letter < "\u1800" or letter >= "\u2e80"
+    return letter.isalnum() and not unspaced
+
+
+def _inside_word(text: np.ndarray, at: int) -> bool:
+    before = text[max(0, at - 4) : at].tobytes().decode(errors="ignore")[-1:]
+    after = text[at : at + 4].tobytes().decode(errors="ignore")[:1]
+    return _spaced(before) and _spaced(after)
+
+
+def unedited(passage: np.ndarray, text: np.ndarray, first: int) -> tuple[int, int, int] | None:
+    """The passage as whole words of ``text`` at ``first`` or one byte on, like ``aligned``."""
+    for start in (first, first + 1):
+        end = start + len(passage)
+        if start >= 0 and np.array_equal(text[start:end], passage):
+            if not _inside_word(text, start) and not _inside_word(text, end):
+                return 0, start, end
+    return None
+
+
+def _search(ids: list, passages: list[bytes], edit_rate: float, edit_bytes: int, id_name: str):
+    index = PassageIndex(passages, edit_rate, edit_bytes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +171,10 @@ def _search(ids: list, passages: list[bytes], edit_rate: float, id_name: str):
                 for passage, band in index.bands(text):
                     wide = int(index.edits[passage]) + 1
                     first = band * wide - _LONGEST
-                    hit = aligned(index.texts[passage], text, first, 2 * wide, wide - 1)
+                    if index.short[passage]:
+                        hit = unedited(index.texts[passage], text, first)
+                    else:
+                        hit = aligned(index.texts[passage], text, first, 2 * wide, wide - 1)
                     if hit and hit < best.get(passage, (len(text) + 1,)):
                         best[passage] = hit
                 for passage, (edits, start, end) in best.items():
@@ -167,19 +198,20 @@ def leaked_passages(
     text_col: str = "text",
     item_col: str = "item_id",
     edit_rate: float = 0.1,
-    min_bytes: int = 40,
+    edit_bytes: int = 40,
     block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """One row per document and passage it holds: the best stretch's edits and character span."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"`id` {rows.schema['id'].dataType.simpleString()}, `{item_col}` long, edits long, start long, end long"
-    passages = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col("text")).where(
-        F.octet_length(F.regexp_replace("text", r"\s+", " ")) >= max(min_bytes, Q)
+    text = F.regexp_replace("text", r"^\s+|\s+$", "")
+    passages = benchmark.select(F.col(item_col).cast("long").alias("item"), text.alias("text")).where(
+        F.octet_length(F.regexp_replace("text", r"\s+", " ")) >= Q
     )
     found, ids, texts, size = [], [], [], 0
 
     def close_block() -> None:
-        found.append(rows.mapInArrow(_search(list(ids), list(texts), edit_rate, item_col), schema))
+        found.append(rows.mapInArrow(_search(list(ids), list(texts), edit_rate, edit_bytes, item_col), schema))
 
     for passage in passages.toLocalIterator():
         ids.append(passage.item)

@@ -123,6 +123,23 @@ def test_leaks_survive_edits_and_case(spark):
     assert leaked_passages(spark.createDataFrame(rows, "doc_id long, text string"), items.where("item_id = 2")).count() == 0
 
 
+def test_short_passages_leak_as_whole_words(spark):
+    rows = [(1, "So: who wrote  Hamlet? Nobody knows."), (2, "Who wrote Hamlets?"), (3, "who wrote Hamlet"), (4, "他问谁写了红楼梦呢")]
+    rows += [(5, "A subplot twist, then a plot twist"), (6, "who wrote hamlat?"), (7, None)]
+    items = [(0, " Who wrote Hamlet?\n"), (1, "who wrote hamlet"), (2, "谁写了红楼梦"), (3, "plot twist"), (4, "who"), (5, " \n" * 9)]
+    found = leaked_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    spans = {(r.doc_id, r.item_id): rows[r.doc_id - 1][1][r.start : r.end] for r in found}
+    assert spans == {
+        (1, 0): "who wrote  Hamlet?",
+        (1, 1): "who wrote  Hamlet",
+        (3, 1): "who wrote Hamlet",
+        (4, 2): "谁写了红楼梦",
+        (5, 3): "plot twist",
+    }
+
+
 def test_chat_windows_read_back(spark):
     spelled = "</s>[INST] <|end|> \\ ok |> <|turn user|>\n"
     rows = [(1, k, "assistant" if k % 2 else "user", f"{k} {spelled}" + "word " * (40 * k)) for k in range(1, 40)]
