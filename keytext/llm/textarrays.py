@@ -65,14 +65,18 @@ def word_spans(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def _block_hashes(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    starts, ends = word_spans(text)
+def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE_CODE) -> np.ndarray:
+    """A 64-bit hash of every span of bytes; equal spans have equal hashes wherever they stand."""
     up, down = _power_tables(len(text) + 1)
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum(codes[text] * up[:-1], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def _block_hashes(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return span_hashes(text, *word_spans(text), codes)
+
+
 def word_hashes(text: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of every word; ``fold_case`` reads A-Z as a-z."""
     codes = _BYTE_CODE_FOLDED if fold_case else _BYTE_CODE
