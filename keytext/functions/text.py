@@ -17,7 +17,7 @@ WORD_TOKEN = r"[\p{L}\p{N}]+"
 
 # Sentence cuts of the prepared sentence view: a run of . ! ? before white space or
 # the end of the text, or a run of newlines.
-SENTENCE_CUT = r"[.!?]+(?=\s|$)|\n+"
+SENTENCE_CUT = r"(?U)[.!?]+(?=\s|$)|\n+"
 
 
 def java_trim(col: Column) -> Column:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytext.functions.text import nonempty_content
 from keytext.operators import articles as art
 from keytext.operators import rake, sentences, sketches, terms
 from keytext.operators.partitioning import spread
 from keytext.plans.common import corpus_lines, stop_word_values
-from keytext.sources.json_lines import content_is_string
+from keytext.sources.json_lines import check_lines, read_articles_json, replace_shards
 from keytext.sources.json_lines import parse_article_lines as parse_lines
 from keytext.sources.json_lines import quarantine_bad_lines as quarantine_lines
-from keytext.sources.text_files import read_lines, read_shards, write_word_counts
+from keytext.sources.text_files import read_lines, read_numbered_files, read_shards, write_word_counts
+from keytext.workspace import scratch_table
 
 RAW_WORD_COUNTS_SQL = """
 SELECT w AS word, count(*)::BIGINT AS count
@@ -90,7 +90,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_rake_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw lines to each parsed article's ten best RAKE phrases."""
     lines = corpus_lines(spark, tables_dir).select("line_id", "shard", "line")
-    parsed = parse_lines(lines.where(content_is_string(F.col("line")))).where(nonempty_content("content"))
+    parsed = check_lines(lines).where("reason is null").select("line_id", "article.*")
     ranked = rake.rake_keyphrases(parsed, stop_word_values(spark, tables_dir), k=10, key="line_id", keep=["id"])
     return ranked.select("line_id", "id", "rank", "phrase", "score")
 
@@ -133,3 +133,38 @@ def word_count_job(spark: SparkSession, shard_root: str, out: str, lo: int = 1,
     per_shard = terms.word_count(shard_lines(spark, shard_root, lo, hi), by=["shard"])
     write_word_counts(terms.merge_word_counts(per_shard), out)
     return read_word_counts(spark, out)
+
+
+PREPARED_SCHEMA = (
+    "id string, title string, content string, words array<string>, sentence_list array<array<string>>, shard int"
+)
+
+
+def prepare_shards(spark: SparkSession, folder: str, out: str, lo: int = 0, hi: int = 8) -> DataFrame:
+    """Turn the numbered raw files of a folder into article files, and count what became of each line.
+
+    Of equal lines in a file one is kept. Articles go to ``<out>/articles/shard=<n>`` as JSON
+    lines, refused lines with their reason to ``<out>/rejected/shard=<n>``; a rerun replaces
+    both for every number from ``lo`` to ``hi``. Returns one row per file; the numbers of
+    articles, words and sentences are taken from the written files.
+    """
+    lines, shards = read_numbered_files(spark, folder, lo, hi)
+    distinct = lines.groupBy("shard", "line").agg(F.count("*").alias("copies"))
+    with scratch_table(check_lines(distinct), "checked-lines") as checked:
+        articles = art.prepare_articles(checked.where("reason is null").select("shard", "article.*"))
+        replace_shards(articles, f"{out}/articles", range(lo, hi + 1))
+        rejected = checked.where("reason is not null").select("shard", "reason", "line")
+        replace_shards(rejected, f"{out}/rejected", range(lo, hi + 1))
+        n_rejected = F.count("reason")
+        lines_seen = checked.groupBy("shard").agg(
+            F.sum("copies").alias("n_lines"), F.sum(F.col("copies") - 1).alias("n_repeats"), n_rejected.alias("n_rejected")
+        )
+        seen = {row.shard: row for row in lines_seen.collect()}
+    files = [(n, *(seen[n][1:] if n in seen else (0, 0, 0))) for n in shards]
+    written = read_articles_json(spark, f"{out}/articles", PREPARED_SCHEMA).groupBy("shard").agg(
+        F.count("*").alias("n_articles"),
+        F.sum(F.size("words")).alias("n_words"),
+        F.sum(F.size("sentence_list")).alias("n_sentences"),
+    )
+    counts = spark.createDataFrame(files, "shard int, n_lines long, n_repeats long, n_rejected long")
+    return counts.join(written, "shard", "left").fillna(0, ["n_articles", "n_words", "n_sentences"])

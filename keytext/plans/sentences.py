@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from keytext.operators import sentences as ops
 from keytext.operators.articles import article_sentences, attach_titles
 from keytext.operators.partitioning import spread
 from keytext.plans.common import sentence_articles as _sentence_table
-from keytext.sources.json_lines import read_articles_json, write_articles_json
+from keytext.sources.json_lines import read_articles_json, replace_shards
 from keytext.workspace import fresh_dir
 
 ARTICLE_SENTENCE_ROWS_SQL = """
@@ -81,12 +83,12 @@ def key_sentences(articles: DataFrame, k: int = 10) -> DataFrame:
     return scored.select("shard", "id", ops.kept_sentence_list(scored, k).alias("sentence_list"))
 
 
-def write_key_sentences(summaries: DataFrame, path: str) -> None:
+def write_key_sentences(summaries: DataFrame, path: str, shards: Iterable[int]) -> None:
     """Write ``id, sentence_list, title`` as JSON lines, one folder per shard.
 
-    Null fields are omitted; a rerun replaces the shards it writes and no others.
+    Null fields are omitted; a rerun replaces all rows of the given shards and no others.
     """
-    write_articles_json(summaries.select("id", "sentence_list", "title", "shard"), path, mode="overwrite")
+    replace_shards(summaries.select("id", "sentence_list", "title", "shard"), path, shards)
 
 
 def key_sentence_job(spark: SparkSession, tables_dir: str, out: str | None = None, k: int = 10) -> DataFrame:
@@ -99,5 +101,5 @@ def key_sentence_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     titles = view.select("shard", "id", "title")
     joined = attach_titles(key_sentences(spread(view), k), titles, on=["shard", "id"])
     out = out or fresh_dir(spark, "key-sentences")
-    write_key_sentences(joined, out)
+    write_key_sentences(joined, out, range(9))
     return read_articles_json(spark, out, KEY_SENTENCE_SCHEMA).select("shard", "id", "sentence_list", "title")
