@@ -1,8 +1,9 @@
-"""Partition helpers for the CPU-heavy per-row stages."""
+"""Partition helpers: spreading few splits, and joins on keys that many rows share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -18,3 +19,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def join_by_key(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Join ``rows`` to ``keys``, which tells how many of the rows have each key (``held``).
+
+    Keys that a thousandth of all rows or more have are sent to every task, at most a
+    thousand of them, so no task gets all rows of such a key.
+    """
+    common = F.col("held") * 1000 >= rows.count()
+    widespread = F.broadcast(keys.where(common))
+    others = rows.join(F.broadcast(keys.where(common).select(*on)), on, "left_anti").join(keys.where(~common), on)
+    return rows.join(widespread, on).unionByName(others)

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytext.operators import terms
+from keytext.operators import related, terms
 from keytext.operators.articles import by_row, keyword_corpus
 from keytext.plans.common import articles
 
@@ -85,6 +85,21 @@ KEYWORD_ARTICLE_INDEX_SQL = (
 FROM keywords WHERE id IS NOT NULL GROUP BY term"""
 )
 
+RELATED_ARTICLES_SQL = (
+    "WITH "
+    + _CORPUS_SQL
+    + _KEYWORDS_SQL
+    + """, telling AS (SELECT DISTINCT id, term, ln((m.m + 1) / (doc_freq + 1)) AS idf
+             FROM keywords JOIN vocab USING (term) CROSS JOIN m WHERE id IS NOT NULL),
+pairs AS (SELECT a.id, b.id AS related_id, sum(a.idf ORDER BY a.term) AS score
+          FROM telling a JOIN telling b ON a.term = b.term AND a.id <> b.id
+          GROUP BY a.id, b.id HAVING sum(a.idf) > 0),
+related AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY """
+    + _SIG10.format(x="score")
+    + """ DESC, related_id) AS rank FROM pairs)
+SELECT id, rank::INTEGER AS rank, related_id, score FROM related WHERE rank <= 10"""
+)
+
 SOURCE_KEYWORDS_SQL = (
     "WITH "
     + _CORPUS_SQL
@@ -184,6 +199,11 @@ def keyword_article_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.keyword_article_index(_keyword_rows(spark, tables_dir))
 
 
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each article id, the ten others that share its most telling keywords."""
+    return related.related_articles(_keyword_rows(spark, tables_dir).select("id", "term", "idf"))
+
+
 def source_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty heaviest terms of each outlet, summing weights over its rows."""
     _, _, _, weights = fitted_weights(_corpus(spark, tables_dir, ["source"]), keep=("source",))
