@@ -2,31 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytext.functions.text import sig_round
-from keytext.operators.partitioning import join_by_key
+from keytext.operators.partitioning import join_by_key, spread
 from keytext.workspace import stored
 
 # Articles compared with one another in one group.
 GROUP_SIZE = 200
+# Weights are multiples of this, so their sums are exact and don't depend on their order.
+_WEIGHT_STEP = 2.0**-44
 
 
-def _best(article: Column, others: Column, k: int) -> Column:
-    """The ``k`` of ``others`` with the highest scores, ties by id, as (order, related_id, score)."""
+def _article_rows(articles: pa.StructArray) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
+    """The ids, and for each keyword its article's place and the keyword itself."""
+    terms = articles.field("terms")
+    return articles.field("id").to_numpy(), np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy()), terms.flatten()
 
-    def scored(other: Column) -> Column:
-        shared = F.array_intersect(article["terms"], other["terms"])
-        score = F.aggregate(shared, F.lit(0.0), lambda total, term: total + term["idf"])
-        return F.struct(other["id"].alias("related_id"), score.alias("score"))
 
-    pairs = F.transform(F.filter(others, lambda o: o["id"] != article["id"]), scored)
-    ordered = F.transform(
-        F.filter(pairs, lambda p: p["score"] > 0),
-        lambda p: F.struct((-sig_round(p["score"])).alias("order"), p["related_id"].alias("related_id"), p["score"].alias("score")),
-    )
-    return F.slice(F.array_sort(ordered), 1, k)
+def _best_partners(k: int):
+    """For each of a row's ``articles``, the ``k`` of its ``others`` with the highest scores, ties by id."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            for articles, others in zip(batch.column("articles"), batch.column("others")):
+                ids, place, terms = _article_rows(articles.values)
+                other_ids, other_place, other_terms = _article_rows(others.values)
+                names = pa.concat_arrays([terms.field("term"), other_terms.field("term")]).dictionary_encode()
+                codes = names.indices.to_numpy()
+                weights = np.zeros((len(ids), len(names.dictionary)))
+                weights[place, codes[: len(place)]] = terms.field("idf").to_numpy()
+                held = np.zeros((len(other_ids), len(names.dictionary)))
+                held[other_place, codes[len(place) :]] = 1
+                scores = weights @ held.T
+                scores[ids[:, None] == other_ids] = 0
+                order = np.lexsort((np.broadcast_to(other_ids, scores.shape), -_significant(scores)))[:, :k]
+                top = np.take_along_axis(scores, order, axis=1)
+                article, rank = np.nonzero(top)
+                found.append((ids[article], other_ids[order[article, rank]], top[article, rank]))
+            columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "related_id", "score"])
+
+    return best
+
+
+def _significant(scores: np.ndarray) -> np.ndarray:
+    """Scores at ten significant digits, as rankings compare them."""
+    scale = 10.0 ** (9 - np.floor(np.log10(np.where(scores > 0, scores, 1))))
+    return np.rint(scores * scale) / scale
 
 
 def _extended(keys: Column, length: int) -> Column:
@@ -57,36 +87,37 @@ def related_articles(keywords: DataFrame, k: int = 10, group_size: int = GROUP_S
       score. Whoever shares more is found in the smaller groups of those who share two
       such keywords, then three, and so on.
     """
+    weight = (F.rint(F.col("idf") / _WEIGHT_STEP) * _WEIGHT_STEP).alias("idf")
     articles = keywords.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.sort_array(F.collect_set(F.struct("term", "idf"))).alias("terms")
+        F.sort_array(F.collect_set(F.struct("term", weight))).alias("terms")
     )
     single = F.transform("terms", lambda term: F.array(term["term"]))
     open_sets = stored(articles.withColumn("keys", single), "article-keywords")
-    found, length = [], 1
+    compared, length = [], 1
     while True:
         postings = open_sets.select("id", "terms", F.explode("keys").alias("key"))
         by_id = Window.partitionBy("key").orderBy("id")
         first = postings.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= group_size + 1)
         groups = first.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("id", "terms"))).alias("members"))
         groups = stored(groups.where(F.size("members") > 1), "keyword-groups")
-        small = groups.where(F.size("members") <= group_size).select("members", F.explode("members").alias("article"))
-        found.append(small.select("article.id", F.inline(_best(F.col("article"), F.col("members"), k))))
-        large = groups.where(F.size("members") > group_size).select("key", F.slice("members", 1, k + 1).alias("members"))
+        small = groups.where(F.size("members") <= group_size)
+        compared.append(small.select(F.col("members").alias("articles"), F.col("members").alias("others")))
+        large = groups.where(F.size("members") > group_size).select("key", F.slice("members", 1, k + 1).alias("others"))
         if large.isEmpty():
             break
         sizes = postings.join(large.select("key"), "key", "left_semi").groupBy("key").agg(F.count("*").alias("held"))
         crowded = stored(join_by_key(postings, stored(large.join(sizes, "key"), "large-groups"), ["key"]), "crowded")
-        article = F.struct("id", "terms")
-        found.append(crowded.select("id", F.inline(_best(article, F.col("members"), k))))
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("held") / group_size))
+        articles = F.collect_list(F.struct("id", "terms")).alias("articles")
+        compared.append(crowded.groupBy("key", part).agg(articles, F.first("others").alias("others")).select("articles", "others"))
         open_sets = crowded.groupBy("id").agg(F.first("terms").alias("terms"), F.sort_array(F.collect_list("key")).alias("keys"))
         open_sets = stored(open_sets.withColumn("keys", _extended(F.col("keys"), length)), "article-keywords")
         length += 1
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    ranked = Window.partitionBy("id").orderBy("order", "related_id")
+    groups = stored(reduce(DataFrame.unionByName, compared), "compared-groups")
+    pairs = spread(groups).mapInArrow(_best_partners(k), "id long, related_id long, score double")
+    ranked = Window.partitionBy("id").orderBy(sig_round(F.col("score")).desc(), "related_id")
     return (
-        pairs.dropDuplicates(["id", "related_id"])
+        pairs.distinct()
         .withColumn("rank", F.row_number().over(ranked).cast("int"))
         .where(F.col("rank") <= k)
         .select("id", "rank", "related_id", "score")
