@@ -44,7 +44,8 @@ def _batch_writer(out: str, tables: dict[str, Callable[[DataFrame], DataFrame]])
     return write
 
 
-def _run(stream: DataFrame, out: str, writer, mode: str = "append", until_done: bool = True) -> StreamingQuery:
+def run_batches(stream: DataFrame, out: str, writer, mode: str = "append", until_done: bool = True) -> StreamingQuery:
+    """Hand what has arrived to ``writer`` in micro-batches, from where the last run stopped."""
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(writer)
@@ -76,7 +77,7 @@ WORD_COUNT_SCHEMA = "word string, count bigint"
 def start_word_count(lines: DataFrame, out: str, until_done: bool = True) -> StreamingQuery:
     """Keep running raw token counts of a stream of ``line`` rows."""
     counts = terms.word_count(lines.select("line"))
-    return _run(counts, out, _batch_writer(out, {"updates": lambda b: b}), mode="update", until_done=until_done)
+    return run_batches(counts, out, _batch_writer(out, {"updates": lambda b: b}), mode="update", until_done=until_done)
 
 
 def word_count_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -105,7 +106,7 @@ def start_article_ingest(lines: DataFrame, out: str, until_done: bool = True) ->
         "articles": lambda b: parse_article_lines(b).select("line_id", "shard", "id", "title", "content"),
         "quarantine": lambda b: quarantine_bad_lines(b).select("line_id", "shard", "reason", "line"),
     }
-    return _run(lines, out, _batch_writer(out, tables), until_done=until_done)
+    return run_batches(lines, out, _batch_writer(out, tables), until_done=until_done)
 
 
 def streaming_article_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +129,7 @@ def start_rake_keywords(articles: DataFrame, stop_words: list[str], out: str, k:
         ranked = rake.rake_keyphrases(corpus, stop_words, k=k, keep=["id", "fetched_at"])
         return ranked.select("id", "fetched_at", "rank", "phrase", "score")
 
-    return _run(articles, out, _batch_writer(out, {"phrases": build}), until_done=until_done)
+    return run_batches(articles, out, _batch_writer(out, {"phrases": build}), until_done=until_done)
 
 
 def streaming_rake_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def start_daily_term_counts(articles: DataFrame, out: str, until_done: bool = Tr
         )
         return rows.groupBy("day", "term").agg(F.count("*").cast("bigint").alias("n_docs"))
 
-    return _run(articles, out, _batch_writer(out, {"counts": count}), until_done=until_done)
+    return run_batches(articles, out, _batch_writer(out, {"counts": count}), until_done=until_done)
 
 
 def daily_term_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -184,7 +185,7 @@ def start_key_sentences(view: DataFrame, out: str, k: int = 10, until_done: bool
         scored = sentences.score_articles(spread(batch.select("shard", "id", "title", "content")))
         return scored.select("shard", "id", "title", sentences.kept_sentence_list(scored, k).alias("sentence_list"))
 
-    return _run(view, out, _batch_writer(out, {"summaries": build}), until_done=until_done)
+    return run_batches(view, out, _batch_writer(out, {"summaries": build}), until_done=until_done)
 
 
 def streaming_key_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a pattern with ``*``; none if nothing does."""
+    files, located = _located(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(located) or []]
+
+
 @contextmanager
 def scratch_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` stored as Parquet in the shared folder for the length of a ``with`` block."""

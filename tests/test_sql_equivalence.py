@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from keytext.plans import articles, keywords, raw_lines, sentences
+from keytext.streaming import current
 from tests.conftest import assert_same_bag, duck, duck_bag, spark_bag, tables_dir
 
 CASES = {
@@ -27,6 +28,7 @@ CASES = {
     "tfidf_keyword_job": (keywords.tfidf_keyword_job, keywords.TFIDF_KEYWORD_JOB_SQL),
     "tfidf_keywords_ten_articles": (keywords.tfidf_keywords_ten_articles, keywords.TFIDF_KEYWORDS_TEN_ARTICLES_SQL),
     "keyword_article_index": (keywords.keyword_article_index, keywords.KEYWORD_ARTICLE_INDEX_SQL),
+    "streaming_current_articles": (current.streaming_current_articles, current.CURRENT_ARTICLES_SQL),
     "related_articles": (keywords.related_articles, keywords.RELATED_ARTICLES_SQL),
     "source_keywords": (keywords.source_keywords, keywords.SOURCE_KEYWORDS_SQL),
     "daily_term_trends": (keywords.daily_term_trends, keywords.DAILY_TERM_TRENDS_SQL),
