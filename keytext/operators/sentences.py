@@ -74,6 +74,30 @@ def textrank_convergence(df: DataFrame, keep: Iterable[str] = ("shard", "id"), c
     )
 
 
+def measure_distribution(df: DataFrame, by: str, measures: dict[str, str]) -> DataFrame:
+    """Per value of ``by`` and measure: rows, total, range and exact percentiles that occur.
+
+    ``measures`` maps a measure's name to its column. Rows are counted per value first, so
+    percentiles are read off a table with one row per distinct value.
+    """
+    named = [F.struct(F.lit(name).alias("measure"), F.col(col).cast("long").alias("value")) for name, col in measures.items()]
+    counts = df.select(by, F.inline(F.array(*named))).groupBy(by, "measure", "value").agg(F.count("*").alias("n"))
+    group = Window.partitionBy(by, "measure")
+    up_to = F.sum("n").over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    counts = counts.withColumns({"up_to": up_to, "all": F.sum("n").over(group)})
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(100 * F.col("up_to") >= p * F.col("all"), F.col("value"))).alias(f"p{p}")
+
+    return counts.groupBy(by, "measure").agg(
+        F.sum("n").alias("n_articles"),
+        F.sum(F.col("n") * F.col("value")).alias("total"),
+        F.min("value").alias("min_value"),
+        *map(percentile, (50, 90, 99)),
+        F.max("value").alias("max_value"),
+    )
+
+
 def _ranked(content_col: str) -> Column:
     """The article's sentences as (neg_key, pos, sentence, score) structs, best first.
 

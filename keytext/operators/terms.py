@@ -165,21 +165,52 @@ def group_keywords(weights: DataFrame, by: str, k: int = 20) -> DataFrame:
     )
 
 
-def daily_term_trends(tf: DataFrame, vocab: DataFrame, k: int = 20) -> DataFrame:
-    """Per UTC publication day, the ``k`` vocabulary terms found in the most rows."""
-    per_day = (
+def daily_term_counts(tf: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``(day, term, n_docs)``: per UTC publication day, the rows that contain each vocabulary term."""
+    return (
         term_counts(tf.where(F.col("published_at").isNotNull()), vocab)
         .groupBy(utc_day(F.col("published_at")).alias("day"), "term")
         .agg(F.count("*").cast("bigint").alias("n_docs"))
     )
+
+
+def daily_term_trends(tf: DataFrame, vocab: DataFrame, k: int = 20) -> DataFrame:
+    """Per UTC publication day, the ``k`` vocabulary terms found in the most rows."""
     w = Window.partitionBy("day").orderBy(F.col("n_docs").desc(), F.col("term").asc())
     return (
-        per_day.withColumn("rank", F.row_number().over(w))
+        daily_term_counts(tf, vocab)
+        .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("day", F.col("rank").cast("int"), "term", "n_docs")
     )
 
 
+def rising_terms(corpus: DataFrame, tf: DataFrame, vocab: DataFrame, k: int = 20, days: int = 7) -> DataFrame:
+    """Per publication day, the ``k`` terms found in unusually many rows, given the ``days`` days before.
+
+    ``expected`` is the day's number of rows times the term's share of the rows of the days
+    before; days without rows count as 0. ``lift`` compares the rows found with it, one
+    added to both. Days with no rows at all before them are left out.
+    """
+    number = F.unix_date("day")
+    before = Window.orderBy(number).rangeBetween(-days, -1)
+    published = corpus.where(F.col("published_at").isNotNull()).groupBy(utc_day(F.col("published_at")).alias("day"))
+    # One row per calendar day, so a single task holds them with ease.
+    sizes = published.agg(F.count("*").alias("size")).withColumn("size_before", F.sum("size").over(before))
+    term_before = F.sum("n_docs").over(Window.partitionBy("term").orderBy(number).rangeBetween(-days, -1))
+    counts = daily_term_counts(tf, vocab).withColumn("docs_before", F.coalesce(term_before, F.lit(0)))
+    expected = F.col("size") * F.col("docs_before") / F.col("size_before")
+    rising = (
+        counts.join(sizes.where(F.col("size_before") > 0), "day")
+        .withColumn("expected", expected)
+        .withColumn("lift", (F.col("n_docs") + 1) / (F.col("expected") + 1))
+        .where(sig_round(F.col("lift")) > 1)
+    )
+    return rank_within(rising, ["day"], "lift", "term", k).select(
+        "day", F.col("rank").cast("int"), "term", "n_docs", "expected", "lift"
+    )
+
+
 def stop_word_frequencies(articles: DataFrame, stop_words: DataFrame, key: str = ROW_KEY) -> DataFrame:
     """Per stop word: exact-case token occurrences and rows containing it (zeros kept)."""
     per_row = (

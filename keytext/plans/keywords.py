@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keytext.operators import related, terms
 from keytext.operators.articles import by_row, keyword_corpus
 from keytext.plans.common import articles
+from keytext.workspace import fresh_dir
 
 # The shared corpus and vocabulary definition, as DuckDB SQL over the same tables.
 _CORPUS_SQL = """
@@ -121,6 +122,41 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_docs DESC, t
 SELECT day, rank::INTEGER AS rank, term, n_docs::BIGINT AS n_docs FROM ranked WHERE rank <= 20"""
 )
 
+RISING_TERMS_SQL = (
+    "WITH "
+    + _CORPUS_SQL
+    + """, published AS (SELECT rid, CAST(timezone('UTC', published_at) AS DATE) AS day
+                FROM corpus WHERE published_at IS NOT NULL),
+sizes AS (SELECT day, count(*) AS size FROM published GROUP BY day),
+per_day AS (SELECT day, term, count(*) AS n_docs FROM tf JOIN vocab USING (term) JOIN published USING (rid) GROUP BY ALL),
+scored AS (
+  SELECT d.day, d.term, d.n_docs, s.size
+           * (SELECT coalesce(sum(b.n_docs), 0) FROM per_day b WHERE b.term = d.term AND b.day BETWEEN d.day - 7 AND d.day - 1)
+           / (SELECT sum(b.size) FROM sizes b WHERE b.day BETWEEN d.day - 7 AND d.day - 1) AS expected
+  FROM per_day d JOIN sizes s USING (day)),
+lifted AS (SELECT *, (n_docs + 1) / (expected + 1) AS lift FROM scored WHERE expected IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY """
+    + _SIG10.format(x="lift")
+    + """ DESC, term) AS rank FROM lifted WHERE """
+    + _SIG10.format(x="lift")
+    + """ > 1)
+SELECT day, rank::INTEGER AS rank, term, n_docs::BIGINT AS n_docs, expected, lift FROM ranked WHERE rank <= 20"""
+)
+
+SAVED_TFIDF_MODEL_JOB_SQL = (
+    """
+WITH corpus AS MATERIALIZED (SELECT row_number() OVER () AS rid, shard, id, title, coalesce(words, []::VARCHAR[]) AS words
+                FROM articles WHERE content IS NOT NULL AND content <> ''),
+tf AS (SELECT rid, shard, w AS term, count(*) AS tf FROM (SELECT rid, shard, unnest(words) AS w FROM corpus) GROUP BY ALL),
+model AS (SELECT term, ln(((SELECT count(*) FROM corpus WHERE shard = 0) + 1) / (count(*) + 1)) AS idf
+          FROM tf WHERE shard = 0 GROUP BY term HAVING count(*) >= 4 ORDER BY sum(tf) DESC, term LIMIT 262144),
+weights AS (SELECT rid, term, tf * idf AS weight FROM tf JOIN model USING (term) WHERE shard <> 0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY """
+    + _SIG10.format(x="weight")
+    + """ DESC, term) AS rank FROM weights)
+SELECT shard, id, title, rank::INTEGER AS rank, term, weight FROM ranked JOIN corpus USING (rid) WHERE rank <= 10"""
+)
+
 
 def _row_terms(corpus: DataFrame, keep: Iterable[str] = ("id",)) -> DataFrame:
     """Term counts of every row. Token lists are partitioned by row once, before they are
@@ -215,3 +251,31 @@ def daily_term_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = _corpus(spark, tables_dir, ["published_at"])
     tf = _row_terms(corpus, keep=("published_at",))
     return terms.daily_term_trends(tf, terms.build_vocabulary(tf), k=20)
+
+
+def rising_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publication day, the terms in unusually many rows compared with the week before."""
+    corpus = _corpus(spark, tables_dir, ["published_at"])
+    tf = _row_terms(corpus, keep=("published_at",))
+    return terms.rising_terms(corpus, tf, terms.build_vocabulary(tf))
+
+
+def save_tfidf_model(corpus: DataFrame, path: str) -> None:
+    """Fit vocabulary and IDF on keyed rows and store them at ``path``, in place of any earlier model."""
+    vocab = terms.build_vocabulary(_row_terms(corpus, keep=()))
+    terms.inverse_doc_freq(vocab, corpus).write.mode("overwrite").parquet(path)
+
+
+def keywords_by_model(corpus: DataFrame, path: str, keep: Iterable[str] = ("id", "title"), k: int = 10) -> DataFrame:
+    """Each row's ``k`` heaviest terms by a stored model; no other row has a say in them."""
+    model = corpus.sparkSession.read.parquet(path)
+    weights = terms.tfidf_weights(_row_terms(corpus, keep), model)
+    return terms.tfidf_keywords(weights, k).select(*keep, F.col("rank").cast("int"), "term", "weight")
+
+
+def saved_tfidf_model_job(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit a model on shard 0, store it, and find the keywords of all other shards with it."""
+    corpus = _corpus(spark, tables_dir, ["shard"])
+    path = model_path or fresh_dir(spark, "tfidf-model")
+    save_tfidf_model(corpus.where("shard = 0"), path)
+    return keywords_by_model(corpus.where("shard <> 0"), path, keep=("shard", "id", "title"))

@@ -62,6 +62,12 @@ def textrank_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.textrank_convergence(sentence_articles(spark, tables_dir))
 
 
+def textrank_scores_by_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shard, how sentences and walk steps are distributed over its non-empty articles."""
+    ranked = ops.textrank_convergence(sentence_articles(spark, tables_dir))
+    return ops.measure_distribution(ranked, "shard", {"sentences": "n_sentences", "steps": "steps"})
+
+
 def top_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each article's ten best sentences, ties kept, in document order."""
     return ops.top_sentences(sentence_articles(spark, tables_dir), k=10)

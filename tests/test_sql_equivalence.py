@@ -29,6 +29,8 @@ CASES = {
     "tfidf_keywords_ten_articles": (keywords.tfidf_keywords_ten_articles, keywords.TFIDF_KEYWORDS_TEN_ARTICLES_SQL),
     "keyword_article_index": (keywords.keyword_article_index, keywords.KEYWORD_ARTICLE_INDEX_SQL),
     "streaming_current_articles": (current.streaming_current_articles, current.CURRENT_ARTICLES_SQL),
+    "rising_terms": (keywords.rising_terms, keywords.RISING_TERMS_SQL),
+    "saved_tfidf_model_job": (keywords.saved_tfidf_model_job, keywords.SAVED_TFIDF_MODEL_JOB_SQL),
     "related_articles": (keywords.related_articles, keywords.RELATED_ARTICLES_SQL),
     "source_keywords": (keywords.source_keywords, keywords.SOURCE_KEYWORDS_SQL),
     "daily_term_trends": (keywords.daily_term_trends, keywords.DAILY_TERM_TRENDS_SQL),
