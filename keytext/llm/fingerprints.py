@@ -196,10 +196,14 @@ def _likeness(one: str, other: str) -> float:
     return min(1 - 1 / longer, max(covered, spans))
 
 
+def text_fingerprint(text: str | None) -> str:
+    """One text's fingerprint."""
+    return _fingerprint(np.frombuffer((text or "").encode("utf-32-le"), "<u4")).decode()
+
+
 @F.arrow_udf(T.StringType())
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    characters = (np.frombuffer((text.as_py() or "").encode("utf-32-le"), "<u4") for text in texts)
-    return pa.array([_fingerprint(text) for text in characters], pa.binary()).cast(pa.string())
+    return pa.array([text_fingerprint(text.as_py()) for text in texts], pa.string())
 
 
 @F.arrow_udf(T.DoubleType())
@@ -208,6 +212,32 @@ def _likenesses(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array([_likeness(a, b) if a and b else None for a, b in pairs], pa.float64())
 
 
+def compared_texts(
+    batches: Iterator[pa.RecordBatch], text_col: str, others: dict[str, str]
+) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: texts give way to fingerprints, with the likeness of some to the first.
+
+    ``others`` maps the column of each further text to the name of its likeness to
+    ``text_col``. Texts leave the worker only as fingerprints, and a text that the row
+    before had too is not fingerprinted again.
+    """
+    texts, known = [text_col, *others], {}
+    for batch in batches:
+        prints: dict[str, list[str]] = {name: [] for name in texts}
+        for row in zip(*(batch.column(name) for name in texts)):
+            values = [value.as_py() or "" for value in row]
+            known = {text: known.get(text) or text_fingerprint(text) for text in values}
+            for name, text in zip(texts, values):
+                prints[name].append(known[text])
+        for name in texts:
+            at = batch.schema.get_field_index(name)
+            batch = batch.set_column(at, name, pa.array(prints[name], pa.string()))
+        for name, near in others.items():
+            alike = [_likeness(a, b) for a, b in zip(prints[text_col], prints[name])]
+            batch = batch.append_column(near, pa.array(alike, pa.float64()))
+        yield batch
+
+
 def fingerprint(text: Column) -> Column:
     """The text's fingerprint as a string."""
     return _fingerprints(text)

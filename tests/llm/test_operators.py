@@ -172,6 +172,19 @@ def test_fingerprints(spark):
     assert spans[0] == spans[1] != spans[2]
 
 
+def test_texts_compared_in_one_pass(spark):
+    text = " ".join(words(80, 300))
+    rows = [(1, text, text[:900], None), (2, None, "a", text), (3, text, text, ""), (4, "", None, "a")]
+    table = spark.createDataFrame(rows, "id long, a string, b string, c string").coalesce(1)
+    schema = "id long, a string, b string, c string, near_b double, near_c double"
+    near = {"b": "near_b", "c": "near_c"}
+    got = table.mapInArrow(lambda batches: fingerprints.compared_texts(batches, "a", near), schema)
+    a, b, c = (fingerprints.fingerprint(F.col(name)) for name in "abc")
+    want = table.select("id", a.alias("a"), b.alias("b"), c.alias("c"))
+    want = want.select("*", *(fingerprints.likeness(F.col("a"), F.col(name)) for name in "bc"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_sharding_balances_and_moves_little(docs):
     slotted = sharding.with_slots(docs, "doc_id", "text", slots=64).cache()
     totals = sharding.slot_totals(slotted)
