@@ -201,6 +201,31 @@ def _transitions(n: int, i: np.ndarray, j: np.ndarray, w: np.ndarray):
     return src[live], dst[live], ww[live] / row_sum[src[live]]
 
 
+# Edges sent on at a time, so that a batch of many or long articles takes no more memory than one.
+EDGE_ROWS = 1 << 17
+
+
+def _joined(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def _in_groups(edges: Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Edges of single articles ``(row, i, j, w)`` as columns of at most EDGE_ROWS rows."""
+    parts, held = [], 0
+    for row, *columns in edges:
+        at, size = 0, len(columns[0])
+        while at < size:
+            part = [column[at : at + EDGE_ROWS - held] for column in columns]
+            parts.append((np.full(len(part[0]), row), *part))
+            at += len(part[0])
+            held += len(part[0])
+            if held == EDGE_ROWS:
+                yield _joined(parts)
+                parts, held = [], 0
+    if parts:
+        yield _joined(parts)
+
+
 def edge_batches(
     batches: Iterator[pa.RecordBatch],
     content_col: str,
@@ -216,28 +241,21 @@ def edge_batches(
     weight column holds each edge's share of its source sentence's weight sum, both
     directions, leaving out sentences whose sum is infinite.
     """
-    for rb in batches:
-        b = _Batch(rb.column(content_col))
-        rows, src, dst, wt = [], [], [], []
-        for r in range(b.n_rows):
-            if not b.valid[r]:
-                continue
+
+    def article_edges(b: _Batch):
+        for r in np.flatnonzero(b.valid & (b.n_sent > 1)):
             n, sent, tok, lens = b.article(r)
-            if n < 2:
-                continue
             i, j, sim = similarity_pairs(sent, tok, lens, threshold)
             if shares:
                 i, j, sim = _transitions(n, i, j, sim)
             elif both_directions:
                 i, j, sim = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([sim, sim])
-            rows.append(np.full(len(i), r, dtype=np.int64))
-            src.append(i)
-            dst.append(j)
-            wt.append(sim)
-        idx = pa.array(np.concatenate(rows) if rows else np.empty(0, np.int64))
-        base = rb.select(keep).take(idx)
-        cat = lambda parts, dt: np.concatenate(parts).astype(dt) if parts else np.empty(0, dt)
-        yield pa.RecordBatch.from_arrays(
-            [*base.columns, pa.array(cat(src, np.int32)), pa.array(cat(dst, np.int32)), pa.array(cat(wt, np.float64))],
-            names=[*keep, "src", "dst", "weight"],
-        )
+            yield r, i, j, sim
+
+    for rb in batches:
+        for rows, src, dst, weight in _in_groups(article_edges(_Batch(rb.column(content_col)))):
+            base = rb.select(keep).take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays(
+                [*base.columns, pa.array(src.astype(np.int32)), pa.array(dst.astype(np.int32)), pa.array(weight)],
+                names=[*keep, "src", "dst", "weight"],
+            )

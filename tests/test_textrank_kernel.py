@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keytext.operators import textrank
@@ -43,3 +44,19 @@ def test_walk_settles_on_a_chain():
     scores, steps, isolated = textrank.lazy_walk(3, np.array([0, 1]), np.array([1, 2]), np.array([1.0, 1.0]), 0.85, 0.001)
     assert steps == 20 and isolated == 0
     assert scores == pytest.approx([0.750199, 1.499601, 0.750199], rel=1e-5)
+
+
+@pytest.mark.parametrize("limit", [1, 7, 1 << 17])
+def test_edges_come_in_bounded_batches(monkeypatch, limit):
+    monkeypatch.setattr(textrank, "EDGE_ROWS", limit)
+    rng = random.Random(3)
+    articles = [[[rng.choice("abcdefg") for _ in range(5)] for _ in range(n)] for n in (9, 0, 1, 6, 14)] + [None]
+    table = pa.RecordBatch.from_pydict({"id": list(range(6)), "content": pa.array(articles, pa.list_(pa.list_(pa.string())))})
+    out = list(textrank.edge_batches(iter([table]), "content", ["id"], 0.3, both_directions=True))
+    assert out and all(batch.num_rows <= limit for batch in out)
+    got = {(r["id"], r["src"], r["dst"]): r["weight"] for batch in out for r in batch.to_pylist()}
+    want = {}
+    for k, sentences in enumerate(articles):
+        for i, j, w in zip(*textrank.similarity_pairs(*_arrays(sentences or []), 0.3)):
+            want[k, i, j] = want[k, j, i] = w
+    assert got == want and len(got) == sum(batch.num_rows for batch in out)
