@@ -49,17 +49,33 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
 def term_frequencies(corpus: DataFrame, keep: Iterable[str] = ("id",), key: str = ROW_KEY) -> DataFrame:
     """``(key, *keep, term, tf)``: occurrences of every token of every corpus row.
 
+    Each corpus row also gives one row with a null term and ``tf`` 1. Joins on terms drop
+    these marks; they count the corpus rows without reading the articles again. Null
+    tokens are no terms.
+
     On a corpus partitioned by its row key (``by_row``) the per-row aggregation and
     every later per-row window run without another shuffle.
     """
     keep = list(keep)
+    marked = F.array_append(F.array_compact("words"), F.lit(None).cast("string"))
     return (
-        corpus.select(key, *keep, F.explode("words").alias("term"))
+        corpus.select(key, *keep, F.explode(marked).alias("term"))
         .groupBy(key, *keep, "term")
         .agg(F.count("*").cast("bigint").alias("tf"))
     )
 
 
+def corpus_rows(tf: DataFrame) -> DataFrame:
+    """The row mark of every corpus row in ``tf``, with the row's key and kept columns."""
+    return tf.where(F.col("term").isNull()).drop("term", "tf")
+
+
+def _term_totals(tf: DataFrame) -> DataFrame:
+    return tf.groupBy("term").agg(
+        F.sum("tf").cast("bigint").alias("term_count"), F.count("*").cast("bigint").alias("doc_freq")
+    )
+
+
 def build_vocabulary(tf: DataFrame, min_df: int = 4, max_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """``(term_id, term, term_count, doc_freq)``: terms in at least ``min_df`` rows.
 
@@ -68,10 +84,9 @@ def build_vocabulary(tf: DataFrame, min_df: int = 4, max_size: int = DEFAULT_VOC
     what lets later joins broadcast it.
     """
     order = [F.col("term_count").desc(), F.col("term").asc()]
-    stats = tf.groupBy("term").agg(
-        F.sum("tf").cast("bigint").alias("term_count"), F.count("*").cast("bigint").alias("doc_freq")
-    )
-    qualified = stats.where(F.col("doc_freq") >= min_df)
+    # Row marks are left out after the sums, so that the count of rows shares their shuffle.
+    doc_freq = F.when(F.col("term").isNotNull(), F.col("doc_freq"))
+    qualified = _term_totals(tf).where(doc_freq >= min_df)
     # Exact pre-filter: the largest count c with at least max_size terms counted c or
     # more, read off a histogram of counts (one row per distinct count). Only terms
     # at or above it can be in the vocabulary, so the final ordered limit sees about
@@ -93,14 +108,22 @@ def term_counts(tf: DataFrame, vocab: DataFrame) -> DataFrame:
     return tf.join(F.broadcast(vocab.select("term")), "term", "inner")
 
 
-def n_documents(corpus: DataFrame) -> Column:
-    """The corpus size as a scalar subquery, usable in any expression."""
-    return corpus.select(F.count("*")).scalar()
+def n_documents(tf: DataFrame) -> Column:
+    """The corpus size as a scalar subquery, usable in any expression.
+
+    Row marks are found once per row, so both of their totals are the number of rows. Asking
+    for both lets Spark reuse the shuffle of the vocabulary instead of a second scan.
+    """
+    rows = F.when(F.col("term").isNull(), F.least("term_count", "doc_freq"))
+    return _term_totals(tf).select(F.coalesce(F.max(rows), F.lit(0))).scalar()
+
 
+def inverse_doc_freq(vocab: DataFrame, tf: DataFrame) -> DataFrame:
+    """``(term, doc_freq, idf)`` with Spark's smoothed ``idf = ln((m + 1) / (df + 1))``.
 
-def inverse_doc_freq(vocab: DataFrame, corpus: DataFrame) -> DataFrame:
-    """``(term, doc_freq, idf)`` with Spark's smoothed ``idf = ln((m + 1) / (df + 1))``."""
-    m = n_documents(corpus)
+    ``tf`` holds the term frequencies of the corpus that the ``m`` rows are counted in.
+    """
+    m = n_documents(tf)
     return vocab.select("term", "doc_freq", F.log((m + 1) / (F.col("doc_freq") + 1)).alias("idf"))
 
 
@@ -111,12 +134,12 @@ def tfidf_weights(tf: DataFrame, idf: DataFrame) -> DataFrame:
     )
 
 
-def corpus_stats(corpus: DataFrame, tf: DataFrame, vocab: DataFrame) -> DataFrame:
+def corpus_stats(tf: DataFrame, vocab: DataFrame) -> DataFrame:
     """One row: corpus rows, vocabulary terms and row-term pairs in the vocabulary."""
-    n_docs = n_documents(corpus)
+    n_docs = n_documents(tf)
     vocab_size = vocab.select(F.count("*")).scalar()
     n_nonzero = term_counts(tf, vocab).select(F.count("*")).scalar()
-    return corpus.sparkSession.range(1).select(
+    return tf.sparkSession.range(1).select(
         n_docs.cast("bigint").alias("n_docs"),
         vocab_size.cast("bigint").alias("vocab_size"),
         n_nonzero.cast("bigint").alias("n_nonzero"),
@@ -185,7 +208,7 @@ def daily_term_trends(tf: DataFrame, vocab: DataFrame, k: int = 20) -> DataFrame
     )
 
 
-def rising_terms(corpus: DataFrame, tf: DataFrame, vocab: DataFrame, k: int = 20, days: int = 7) -> DataFrame:
+def rising_terms(tf: DataFrame, vocab: DataFrame, k: int = 20, days: int = 7) -> DataFrame:
     """Per publication day, the ``k`` terms found in unusually many rows, given the ``days`` days before.
 
     ``expected`` is the day's number of rows times the term's share of the rows of the days
@@ -194,7 +217,7 @@ def rising_terms(corpus: DataFrame, tf: DataFrame, vocab: DataFrame, k: int = 20
     """
     number = F.unix_date("day")
     before = Window.orderBy(number).rangeBetween(-days, -1)
-    published = corpus.where(F.col("published_at").isNotNull()).groupBy(utc_day(F.col("published_at")).alias("day"))
+    published = corpus_rows(tf).where(F.col("published_at").isNotNull()).groupBy(utc_day(F.col("published_at")).alias("day"))
     # One row per calendar day, so a single task holds them with ease.
     sizes = published.agg(F.count("*").alias("size")).withColumn("size_before", F.sum("size").over(before))
     term_before = F.sum("n_docs").over(Window.partitionBy("term").orderBy(number).rangeBetween(-days, -1))

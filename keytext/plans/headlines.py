@@ -30,7 +30,7 @@ def headline_recall(corpus: DataFrame, stop_words: list[str], k: int = 10) -> Da
     rows = corpus.select(F.col("line_id").alias("_row"), "title", "content", "words", "sentence_list")
     phrases = rake.rake_keyphrases(rows, stop_words, k=k, key="_row", keep=["title"])
     tf = terms.term_frequencies(by_row(rows), keep=())
-    weights = terms.tfidf_weights(tf, terms.inverse_doc_freq(terms.build_vocabulary(tf), rows))
+    weights = terms.tfidf_weights(tf, terms.inverse_doc_freq(terms.build_vocabulary(tf), tf))
     ranked = sentences.score_articles(rows.select("_row", "sentence_list"), content_col="sentence_list")
     chosen = sentences.kept_sentence_list(ranked, k, content_col="sentence_list")
     joined = F.array_join(F.flatten(chosen), " ").alias("text")

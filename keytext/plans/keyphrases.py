@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytext.operators import rake
@@ -56,20 +56,23 @@ def corpus_key_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def article_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable row: its title, five best RAKE phrases and five best TF-IDF keywords."""
     corpus = keyword_corpus(articles(spark, tables_dir))
-    phrases = rake.rake_keyphrases(corpus, stop_word_values(spark, tables_dir), k=5)
-    _, _, _, weights = fitted_weights(corpus)
-    keywords = tfidf_keywords(weights, k=5)
-
-    def as_list(ranked: DataFrame, col: str, name: str) -> DataFrame:
-        items = F.sort_array(F.collect_list(F.struct("rank", col)))
-        return ranked.groupBy(ROW_KEY).agg(F.transform(items, lambda z: z[col]).alias(name))
-
-    empty = F.array().cast("array<string>")
-    return (
-        corpus.select(ROW_KEY, "id", "title")
-        .join(as_list(phrases, "phrase", "phrases"), ROW_KEY, "left")
-        .join(as_list(keywords, "term", "keywords"), ROW_KEY, "left")
-        .select("id", "title", F.coalesce("phrases", empty).alias("phrases"), F.coalesce("keywords", empty).alias("keywords"))
+    ranked = rake.rake_keyphrases(corpus, stop_word_values(spark, tables_dir), k=5)
+    tf, _, idf, _ = fitted_weights(corpus, keep=("id", "title"))
+    # The mark of each row has no weight and ranks last, so rows without keywords stay.
+    weights = (
+        tf.join(F.broadcast(idf.select("term", "idf")), "term", "left")
+        .where("idf IS NOT NULL OR term IS NULL")
+        .withColumn("weight", F.col("tf") * F.col("idf"))
+    )
+
+    def in_order(col: str) -> Column:
+        items = F.sort_array(F.collect_list(F.when(F.col(col).isNotNull(), F.struct("rank", col))))
+        return F.transform(items, lambda z: z[col])
+
+    phrases = ranked.groupBy(ROW_KEY).agg(in_order("phrase").alias("phrases"))
+    keywords = tfidf_keywords(weights, k=5).groupBy(ROW_KEY, "id", "title").agg(in_order("term").alias("keywords"))
+    return keywords.join(phrases, ROW_KEY, "left").select(
+        "id", "title", F.coalesce("phrases", F.array().cast("array<string>")).alias("phrases"), "keywords"
     )
 
 

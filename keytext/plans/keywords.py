@@ -168,7 +168,7 @@ def fitted_weights(corpus: DataFrame, keep: Iterable[str] = ("id",)):
     """Fit vocabulary and IDF on the whole corpus: ``(tf, vocab, idf, weights)``."""
     tf = _row_terms(corpus, keep)
     vocab = terms.build_vocabulary(tf)
-    idf = terms.inverse_doc_freq(vocab, corpus)
+    idf = terms.inverse_doc_freq(vocab, tf)
     return tf, vocab, idf, terms.tfidf_weights(tf, idf)
 
 
@@ -191,9 +191,8 @@ def article_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inverse_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smoothed inverse document frequency of every vocabulary term."""
-    corpus = _corpus(spark, tables_dir)
-    tf = _row_terms(corpus, keep=())
-    return terms.inverse_doc_freq(terms.build_vocabulary(tf), corpus)
+    tf = _row_terms(_corpus(spark, tables_dir), keep=())
+    return terms.inverse_doc_freq(terms.build_vocabulary(tf), tf)
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,9 +203,8 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable rows, vocabulary size and row-term pairs."""
-    corpus = _corpus(spark, tables_dir)
-    tf = _row_terms(corpus, keep=())
-    return terms.corpus_stats(corpus, tf, terms.build_vocabulary(tf))
+    tf = _row_terms(_corpus(spark, tables_dir), keep=())
+    return terms.corpus_stats(tf, terms.build_vocabulary(tf))
 
 
 def _keyword_rows(spark: SparkSession, tables_dir: str, keep: Iterable[str] = ("id",)) -> DataFrame:
@@ -255,15 +253,14 @@ def daily_term_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rising_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publication day, the terms in unusually many rows compared with the week before."""
-    corpus = _corpus(spark, tables_dir, ["published_at"])
-    tf = _row_terms(corpus, keep=("published_at",))
-    return terms.rising_terms(corpus, tf, terms.build_vocabulary(tf))
+    tf = _row_terms(_corpus(spark, tables_dir, ["published_at"]), keep=("published_at",))
+    return terms.rising_terms(tf, terms.build_vocabulary(tf))
 
 
 def save_tfidf_model(corpus: DataFrame, path: str) -> None:
     """Fit vocabulary and IDF on keyed rows and store them at ``path``, in place of any earlier model."""
-    vocab = terms.build_vocabulary(_row_terms(corpus, keep=()))
-    terms.inverse_doc_freq(vocab, corpus).write.mode("overwrite").parquet(path)
+    tf = _row_terms(corpus, keep=())
+    terms.inverse_doc_freq(terms.build_vocabulary(tf), tf).write.mode("overwrite").parquet(path)
 
 
 def keywords_by_model(corpus: DataFrame, path: str, keep: Iterable[str] = ("id", "title"), k: int = 10) -> DataFrame:

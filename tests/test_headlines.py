@@ -28,7 +28,7 @@ def test_every_method_is_measured_on_the_same_rows(spark):
     titles = {row.line_id: words(row.title, stop) for row in rows}
     corpus = spark.createDataFrame([(row.line_id, row.words) for row in rows], "_row long, words array<string>")
     tf = terms.term_frequencies(corpus, keep=())
-    weights = terms.tfidf_weights(tf, terms.inverse_doc_freq(terms.build_vocabulary(tf), corpus))
+    weights = terms.tfidf_weights(tf, terms.inverse_doc_freq(terms.build_vocabulary(tf), tf))
     found = {method: {} for method in ("rake", "tfidf", "sentences")}
     for row in raw_lines.raw_rake_keywords(spark, folder).collect():
         found["rake"].setdefault(row.line_id, set()).update(words(row.phrase, stop))

@@ -32,7 +32,7 @@ def test_tfidf_keywords_independent_of_partitioning(spark, articles, parts):
     def keywords(df):
         corpus = keyword_corpus(df)
         tf = terms.term_frequencies(corpus)
-        idf = terms.inverse_doc_freq(terms.build_vocabulary(tf), corpus)
+        idf = terms.inverse_doc_freq(terms.build_vocabulary(tf), tf)
         return terms.tfidf_keywords(terms.tfidf_weights(tf, idf), k=10).select("id", "rank", "term", "weight")
 
     shuffled = articles.repartition(parts, F.rand(seed=parts))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -37,12 +38,31 @@ def test_vocabulary_and_idf(f3):
     tf = terms.term_frequencies(f3)
     vocab = {r.term: (r.term_id, r.term_count, r.doc_freq) for r in terms.build_vocabulary(tf).collect()}
     assert vocab == {"spark": (0, 7, 6), "data": (1, 5, 4), "text": (2, 4, 4)}
-    idf = {r.term: r.idf for r in terms.inverse_doc_freq(terms.build_vocabulary(tf), f3).collect()}
+    idf = {r.term: r.idf for r in terms.inverse_doc_freq(terms.build_vocabulary(tf), tf).collect()}
     assert idf == pytest.approx({"spark": 0.0, "data": math.log(7 / 5), "text": math.log(7 / 5)})
-    stats = terms.corpus_stats(f3, tf, terms.build_vocabulary(tf)).first()
+    stats = terms.corpus_stats(tf, terms.build_vocabulary(tf)).first()
     assert (stats.n_docs, stats.vocab_size, stats.n_nonzero) == (6, 3, 14)
 
 
+def test_rows_are_counted_without_another_scan(spark):
+    df = keywords.tfidf_keyword_job(spark, tables_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = re.sub(r"== Initial Plan ==.*?(?=== Final Plan ==|Subquery:|\Z)", "", plan, flags=re.S)
+    assert final.count("FileScan parquet") == 1
+
+
+def test_rows_without_terms_count(spark):
+    rows = [(1, "t", "x", ["a", None]), (2, "t", "x", []), (3, "t", "x", None), (4, "t", "x", ["a"])]
+    corpus = keyword_corpus(spark.createDataFrame(rows, "id long, title string, content string, words array<string>"))
+    tf = terms.term_frequencies(corpus)
+    vocab = terms.build_vocabulary(tf, min_df=1)
+    assert [tuple(r) for r in terms.inverse_doc_freq(vocab, tf).collect()] == [("a", 2, pytest.approx(math.log(5 / 3)))]
+    assert tuple(terms.corpus_stats(tf, vocab).first()) == (4, 1, 2)
+    none = terms.term_frequencies(corpus.limit(0))
+    assert tuple(terms.corpus_stats(none, terms.build_vocabulary(none)).first()) == (0, 0, 0)
+
+
 def test_keyword_ranking_breaks_ties_by_term(f3):
     _, _, _, weights = fitted_weights(f3)
     kw = terms.tfidf_keywords(weights, k=10).collect()
