@@ -9,9 +9,11 @@ turns out.
 Turns are written ``<|turn ROLE|>TEXT<|end|>``. Control strings inside roles and texts
 are broken up by a backslash, and backslashes doubled, so texts read back unchanged.
 
-Sizes are estimates, a token for every four bytes. A window holds up to half a budget of
-new turns and the turn that crosses that line, so it only outgrows the budget when a
-single turn does; turns are never cut. Null roles and texts are empty. Turns come in the
+Sizes are estimates, a token for every ``token_bytes`` bytes. A window holds up to half a
+budget of new turns and the turn that crosses that line; history only takes what room is
+left. So a window outgrows the budget only where the system turn and its own last turn
+together take more than half of it, or where text has shorter tokens than estimated;
+turns are never cut. Null roles and texts are empty. Turns come in the
 order of their number; equal numbers are ordered by role and text, and all are kept.
 Everything is DataFrame functions.
 """
@@ -35,22 +37,27 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _spans(turns: DataFrame, budget: int) -> DataFrame:
-    """Numbers turns and windows, with the running size before each turn and before the next window."""
+def _spans(turns: DataFrame, budget: int, token_bytes: float) -> DataFrame:
+    """Numbers turns and windows, with the running size before each turn and before the next
+    window, and the room that the next window has for history."""
     conversation = Window.partitionBy("conv_id")
     in_order = conversation.orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     later = conversation.orderBy(F.desc("window")).rangeBetween(Window.unboundedPreceding, -1)
-    size = F.ceil(F.octet_length("text") / 4) + 4
+    up_to_next = conversation.orderBy("window").rangeBetween(Window.unboundedPreceding, 1)
+    size = F.ceil(F.octet_length("text") / token_bytes) + 4
+    opening = F.when((F.col("place") == 1) & (F.col("role") == "system"), size).otherwise(0)
     return (
         turns.withColumn("place", F.row_number().over(conversation.orderBy("turn", "role", "text")))
         .withColumn("before", F.sum(size).over(in_order) - size)
         .withColumn("window", F.dense_rank().over(conversation.orderBy(F.floor(F.col("before") / (budget // 2)))))
         .withColumn("next_before", F.min("before").over(later))
+        .withColumn("next_size", F.max(F.col("before") + size).over(up_to_next) - F.col("next_before"))
+        .withColumn("room", budget - F.col("next_size") - F.max(opening).over(conversation))
         .withColumn("windows", F.max("window").over(conversation))
     )
 
 
-def formatted_windows(conversations: DataFrame, budget: int = 2048, history: int = 512) -> DataFrame:
+def formatted_windows(conversations: DataFrame, budget: int = 2048, history: int = 512, token_bytes: float = 2.5) -> DataFrame:
     """One row per window: ``conv_id, window, text, repeated, loss``.
 
     ``repeated`` counts the turns at the front that an earlier window already held.
@@ -62,10 +69,10 @@ def formatted_windows(conversations: DataFrame, budget: int = 2048, history: int
     )
     opens = (F.col("place") == 1) & (F.col("role") == "system")
     repeats = F.when(opens & (F.col("windows") > 1), F.sequence(F.lit(2), F.col("windows"))).when(
-        ~opens & (F.col("next_before") - F.col("before") <= min(history, budget // 2)), F.array(F.col("window") + 1)
+        ~opens & (F.col("next_before") - F.col("before") <= F.least(F.lit(history), "room")), F.array(F.col("window") + 1)
     )
     held = F.explode(F.concat(F.array("window"), F.coalesce(repeats, F.array().cast("array<int>"))))
-    copies = _spans(turns, budget).select("conv_id", "place", "role", "text", F.col("window").alias("home"), held.alias("window"))
+    copies = _spans(turns, budget, token_bytes).select("conv_id", "place", "role", "text", F.col("window").alias("home"), held.alias("window"))
     part = F.struct(
         "place",
         F.concat(F.lit(_OPEN), escaped(F.col("role")), F.lit(_CLOSE)).alias("head"),

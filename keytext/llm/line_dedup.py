@@ -112,18 +112,14 @@ def drop_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, min_docs: int = 3
 ) -> DataFrame:
     """``docs`` with repeated lines cut from the text, plus ``n_lines`` (before) and ``n_dropped``."""
-    gone = repeated_lines(docs, id_col, text_col, min_chars, min_docs).select(
-        F.col("id").alias("_gone_id"), F.col("version").alias("_gone_version"), F.col("places").alias("_gone_places")
-    )
-    match = (F.col(id_col) == F.col("_gone_id")) & (F.xxhash64(text_col) == F.col("_gone_version"))
-    joined = docs.drop("n_lines", "n_dropped").join(gone, match, "left")
-    return (
-        joined.withColumn("_kept", _reassembled(F.col(text_col), F.col("_gone_places")))
-        .withColumns(
-            {text_col: F.col("_kept.text"), "n_lines": F.col("_kept.n_lines"), "n_dropped": F.col("_kept.n_dropped")}
-        )
-        .drop("_gone_id", "_gone_version", "_gone_places", "_kept")
-    )
+    gone = repeated_lines(docs, id_col, text_col, min_chars, min_docs)
+    # Packed into one column, the input's columns clash with none that are added here.
+    rows = docs.drop("n_lines", "n_dropped")
+    packed, doc = rows.select(F.struct("*").alias("doc")), F.col("doc")
+    match = (doc[id_col] == F.col("id")) & (F.xxhash64(doc[text_col]) == F.col("version"))
+    kept = packed.join(gone, match, "left").select("doc", _reassembled(doc[text_col], F.col("places")).alias("kept"))
+    columns = [F.col("kept.text").alias(c) if c == text_col else doc[c].alias(c) for c in rows.columns]
+    return kept.select(*columns, "kept.n_lines", "kept.n_dropped")
 
 
 def line_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ Every word covered by a window that also starts in a document with a smaller id
 Windows are judged on the input, not on what other removals leave. What stays is joined
 by single spaces. A null text has no words; texts shorter than a window keep all of
 theirs. Rows without an id are never matched; rows with equal ids never match each
-other. Other columns pass through.
+other. Other columns pass through; ``n_words`` and ``n_removed`` of the input are replaced.
 """
 
 from __future__ import annotations
@@ -118,39 +118,36 @@ def drop_repeated_passages(
     """``docs`` with passages of earlier documents cut out, plus ``n_words`` (before) and ``n_removed``."""
     if window < 2:
         raise ValueError("a passage needs at least two words")
-    # Two hashes name a row: they stay valid join keys for null ids and repeated ids.
-    keyed = docs.drop("n_words", "n_removed").withColumns(
-        {"_row_a": F.xxhash64(id_col, text_col), "_row_b": F.hash(text_col, id_col)}
+    # Packed into one column, the input's columns clash with none that are added here. Two
+    # hashes name a row: they stay valid join keys for null ids and repeated ids.
+    rows, doc = docs.drop("n_words", "n_removed"), F.col("doc")
+    keyed = rows.select(
+        F.struct("*").alias("doc"), F.xxhash64(id_col, text_col).alias("row_a"), F.hash(text_col, id_col).alias("row_b")
     )
-    rows = keyed.select(
-        F.col(id_col).alias("id"), F.col("_row_a").alias("row_a"), F.col("_row_b").alias("row_b"), F.col(text_col).alias("text")
-    )
-    key = f"id {rows.schema['id'].dataType.simpleString()}, row_a long, row_b int"
-    runs = rows.mapInArrow(_half_runs(window), f"{key}, run long")
+    texts = [doc[id_col].alias("id"), "row_a", "row_b", doc[text_col].alias("text")]
+    key = f"id {rows.schema[id_col].dataType.simpleString()}, row_a long, row_b int"
+    runs = keyed.select(*texts).mapInArrow(_half_runs(window), f"{key}, run long")
     alive = (
         runs.join(_in_two_documents(runs, "run").select("run"), "run")
-        .groupBy(F.col("row_a").alias("_row_a"), F.col("row_b").alias("_row_b"))
+        .groupBy("row_a", "row_b")
         .agg(F.collect_set("run").alias("runs"))
     )
     windows = (
-        keyed.join(alive, ["_row_a", "_row_b"])
-        .select(F.col(id_col).alias("id"), F.col("_row_a").alias("row_a"), F.col("_row_b").alias("row_b"), F.col(text_col).alias("text"), "runs")
+        keyed.join(alive, ["row_a", "row_b"])
+        .select(*texts, "runs")
         .mapInArrow(_full_windows(window), f"{key}, start int, passage long")
     )
     gone = (
         windows.join(_in_two_documents(windows, "passage"), "passage")
         .where(F.col("id") > F.col("first_id"))
-        .groupBy(F.col("row_a").alias("_row_a"), F.col("row_b").alias("_row_b"))
-        .agg(F.collect_set("start").alias("_starts"))
+        .groupBy("row_a", "row_b")
+        .agg(F.collect_set("start").alias("starts"))
     )
-    return (
-        keyed.join(gone, ["_row_a", "_row_b"], "left")
-        .withColumn("_kept", _without(window)(F.col(text_col), F.col("_starts")))
-        .withColumns(
-            {text_col: F.col("_kept.text"), "n_words": F.col("_kept.n_words"), "n_removed": F.col("_kept.n_removed")}
-        )
-        .drop("_row_a", "_row_b", "_starts", "_kept")
+    kept = keyed.join(gone, ["row_a", "row_b"], "left").select(
+        "doc", _without(window)(doc[text_col], F.col("starts")).alias("kept")
     )
+    columns = [F.col("kept.text").alias(c) if c == text_col else doc[c].alias(c) for c in rows.columns]
+    return kept.select(*columns, "kept.n_words", "kept.n_removed")
 
 
 def passage_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ lowest hash of their id, which bounds the driver's work. Scores are corrected fo
 labels' true shares. Scoring is linear in the rows, so tasks get one number per row.
 
 Null and empty texts have no rows and score as the labels' share. Rows with null labels
-are not learned from. With fewer than two labels present, training raises an error.
+are not learned from. With no labelled document at all, every text scores one half; with
+documents of one label only, training raises an error.
 """
 
 from __future__ import annotations
@@ -89,10 +90,17 @@ def trained_rows(
     return table @ (layer[1] - layer[0]), float(bias[1] - bias[0])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, sample: int) -> tuple[pa.Table, float]:
-    """Up to ``sample`` texts of either label, and the log odds of label 1 among all rows learned from."""
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, learn: Column, sample: int
+) -> tuple[pa.Table, float] | None:
+    """Up to ``sample`` texts of either label, and the log odds of label 1 among all rows learned from.
+
+    Nothing if no document has a label to learn from.
+    """
     known = labels.where(F.col(label).isin(0, 1) & learn).select("doc_id", F.col(label).alias("label"))
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    if not counts or docs.isEmpty():
+        return None
     if len(counts) < 2:
         raise ValueError(f"training needs documents of both labels of {label}")
     picked = known.where("label = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -103,7 +111,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
 
 def quality_model(docs: DataFrame, labels: DataFrame, learn: Column, sample: int = 3000) -> tuple[np.ndarray, float]:
     """Pulls and bias of a model trained on the labelled documents that ``learn`` lets in."""
-    rows, odds = labelled_sample(docs, labels, "quality", learn, sample)
+    found = labelled_sample(docs, labels, "quality", learn, sample)
+    if found is None:
+        return np.zeros(1 << _BITS, np.float32), 0.0
+    rows, odds = found
     target = rows["label"].to_numpy().astype(int)
     pulls, bias = trained_rows(list(text_bytes(rows["text"].combine_chunks())), target)
     seen = np.log(max(1, target.sum()) / max(1, len(target) - target.sum()))

@@ -17,8 +17,8 @@ and chance matches inside words do not count.
 
 At most ``sample`` labelled documents of each label are learned from, those with the
 lowest hash of their id. A null or empty text has no hits and gets the lowest score of
-its length. Null labels are left out; with fewer than two labels, training raises an
-error.
+its length. Null labels are left out. With no labelled document at all, every text scores
+one half; with documents of one label only, training raises an error.
 """
 
 from __future__ import annotations
@@ -176,7 +176,10 @@ def _logistic(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column, sample: int = 1500) -> dict:
     """Both dictionaries, the threshold and the weights that turn hits into a probability."""
-    rows, odds = labelled_sample(docs, labels, "toxic", learn, sample)
+    labelled = labelled_sample(docs, labels, "toxic", learn, sample)
+    if labelled is None:
+        return {"toxic": bytes(16), "ordinary": bytes(16), "threshold": _THRESHOLDS[0], "weights": np.zeros(3)}
+    rows, odds = labelled
     texts = [text.tobytes() for text in text_bytes(rows["text"].combine_chunks())]
     toxic = rows["label"].to_numpy().astype(bool)
     turn = np.zeros(len(texts), int)

@@ -145,7 +145,7 @@ def test_chat_windows_read_back(spark):
     rows = [(1, k, "assistant" if k % 2 else "user", f"{k} {spelled}" + "word " * (40 * k)) for k in range(1, 40)]
     rows += [(1, 0, "system", "rules"), (2, 0, None, None), (2, 0, "assistant", "a"), (2, 0, "assistant", "a")]
     made_up = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    windows = chat_format.formatted_windows(made_up, budget=1200, history=300)
+    windows = chat_format.formatted_windows(made_up, budget=1200, history=300, token_bytes=4)
     first = windows.where("conv_id = 1").collect()
     assert len(first) > 5 and all("<|turn system|>rules<|end|>" in w.text for w in first)
     assert any(w.repeated > 1 for w in first)
@@ -245,3 +245,30 @@ def test_empty_tables(spark):
     assert passage_dedup.drop_repeated_passages(none).count() == 0
     assert near_duplicates.near_duplicate_components(none).count() == 0
     assert packing.pack_documents(none, TOKENIZER).count() == 0
+    for model, score in ((quality_model, quality_score), (toxicity_model, toxicity_score)):
+        labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+        known = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+        assert none.select(score(F.col("text"), model(none, known, F.lit(True)))).count() == 0
+        some = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+        assert [r[0] for r in some.select(score(F.col("text"), model(some, labels, F.lit(True)))).collect()] == [0.5, 0.5]
+
+
+def test_clashing_columns_pass_through(docs):
+    names = ["_kept", "kept", "runs", "starts", "_row_a", "row_a", "id", "version", "places", "doc", "key_a", "passage"]
+    crowded = docs.withColumns({name: F.lit(name) for name in names})
+    for drop in (line_dedup.drop_repeated_lines, passage_dedup.drop_repeated_passages):
+        plain, got = drop(docs), drop(crowded)
+        assert got.columns == [*plain.columns[:-2], *names, *plain.columns[-2:]]
+        assert all(r[name] == name for r in got.collect() for name in names)
+        assert sorted(map(repr, got.select(plain.columns).collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_chat_windows_keep_to_the_budget(spark):
+    draw = random.Random(4)
+    # Made-up turns: words of one token each, none larger than a quarter of the budget.
+    rows = [(c, 0, "system", "rules " * 20) for c in range(20)]
+    rows += [(c, k, "user", "word " * draw.randint(0, 120)) for c in range(20) for k in range(1, 40)]
+    made_up = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat_format.formatted_windows(made_up, budget=1024, history=300, token_bytes=5).collect()
+    assert max(len(w.text.split("<|turn ")) * 4 + w.text.count("word") + w.text.count("rules") for w in windows) <= 1030
+    assert any(w.repeated > 1 for w in windows)
