@@ -25,14 +25,25 @@ from keytext.sources.json_lines import parse_article_lines, quarantine_bad_lines
 from keytext.workspace import fresh_dir
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str | None = None, files_per_batch: int = 1) -> DataFrame:
+# Bytes of files that one micro-batch takes. Each batch costs a fixed time and a rewrite of what it
+# changes, so their number follows the volume that arrives and not the number of its files.
+BATCH_BYTES = 256 << 20
+
+
+def read_table_stream(
+    spark: SparkSession, folder: str, name: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream a folder's Parquet files, or those of the table ``<name>.parquet`` in it, oldest first.
 
-    The table may be one file or a folder of part files.
+    The table may be one file or a folder of part files. A micro-batch takes ``files_per_batch``
+    files or, without that, as many as ``BATCH_BYTES`` hold, at least one.
     """
     # Streams take a single file only where a pattern finds it, hence the bracket.
     path = folder if name is None else f"{folder.rstrip('/')}/{name}.parque[t]"
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if files_per_batch is None:
+        reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(spark.read.parquet(path).schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from collections import Counter
-
+from pathlib import Path
 
 from keytext.plans import keyphrases, raw_lines, sentences
 from keytext.streaming import jobs
@@ -96,3 +96,12 @@ def test_tables_stored_as_folders_stream(spark):
     lines = spark.createDataFrame(_lines(0, ["a b", "b", "c"]), LINE_SCHEMA)
     lines.repartition(3).write.parquet(f"{folder}/corpus_lines.parquet")
     assert_same_bag(spark_bag(jobs.streaming_word_count(spark, folder)), bag([("a", 1), ("b", 2), ("c", 1)]))
+
+
+def test_small_files_share_a_batch(spark):
+    src, out = tempfile.mkdtemp(prefix="keytext-src-"), tempfile.mkdtemp(prefix="keytext-out-")
+    for start in range(3):
+        _arrival(spark, src, _lines(start, ["a b"]))
+    jobs.start_word_count(jobs.read_table_stream(spark, src), out)
+    assert [path.name for path in Path(out, "updates").iterdir()] == ["batch_id=0"]
+    assert spark_bag(jobs.word_count_totals(spark, out)) == bag([("a", 3), ("b", 3)])
