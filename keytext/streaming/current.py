@@ -1,9 +1,11 @@
 """A stored table with the current version of every article, updated as fetches arrive.
 
-Each micro-batch stores one row per id that it brings, the newest. Every few batches
-these changes are merged into a snapshot of the whole table, so a reader merges one
-snapshot with the changes after it. Both are written under the batch's number and
-replaced as a whole when a batch runs again, so a restart neither loses nor repeats a row.
+Each micro-batch stores one row per id that it brings, the newest. Once these changes
+hold as many rows as the last snapshot of the whole table, they are merged with it into
+the next one. So a reader merges one snapshot with no more than about its own size of
+changes, and what all snapshots write stays in proportion to what arrives. Both are
+written under the batch's number and replaced as a whole when a batch runs again, so a
+restart neither loses nor repeats a row.
 Which row is the newest depends on the rows alone: any order of arrival gives the same table.
 """
 
@@ -39,28 +41,42 @@ def _finished(spark: SparkSession, folder: str) -> dict[int, str]:
     return {int(path.rsplit("=", 1)[1]): path for path in folders}
 
 
-def current_articles(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """The table as it stands, or as it stood before batch ``before``."""
+def _parts(spark: SparkSession, out: str, before: int | None = None) -> tuple[list[str], list[str]]:
+    """The folder of the last snapshot, if there is one, and those of the changes after it."""
     snapshots, changes = _finished(spark, f"{out}/snapshots"), _finished(spark, f"{out}/changes")
     limit = max(changes, default=-1) + 1 if before is None else before
     last = max((number for number in snapshots if number < limit), default=-1)
-    paths = [snapshots[last]] if last >= 0 else []
-    paths += [path for number, path in changes.items() if last < number < limit]
-    if not paths:
-        return spark.createDataFrame([], ARTICLE_SCHEMA)
+    return [snapshots[last]] if last >= 0 else [], [path for number, path in changes.items() if last < number < limit]
+
+
+def _merged(spark: SparkSession, paths: list[str]) -> DataFrame:
     return newest_versions(spark.read.schema(ARTICLE_SCHEMA).parquet(*paths))
 
 
+def current_articles(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The table as it stands, or as it stood before batch ``before``."""
+    snapshot, changes = _parts(spark, out, before)
+    if not snapshot + changes:
+        return spark.createDataFrame([], ARTICLE_SCHEMA)
+    return _merged(spark, snapshot + changes)
+
+
 def start_current_articles(
     articles: DataFrame, out: str, batches_per_snapshot: int = 10, until_done: bool = True
 ) -> StreamingQuery:
-    """Merge a stream of article rows into the table at ``out``."""
+    """Merge a stream of article rows into the table at ``out``.
+
+    Whether a snapshot is due is looked at every ``batches_per_snapshot`` batches.
+    """
 
     def write(batch: DataFrame, number: int) -> None:
-        newest_versions(batch).write.mode("overwrite").parquet(f"{out}/changes/batch_id={number}")
+        spark, change = batch.sparkSession, f"{out}/changes/batch_id={number}"
+        newest_versions(batch).write.mode("overwrite").parquet(change)
         if (number + 1) % batches_per_snapshot == 0:
-            table = current_articles(batch.sparkSession, out, before=number).unionByName(newest_versions(batch))
-            newest_versions(table).write.mode("overwrite").parquet(f"{out}/snapshots/batch_id={number}")
+            snapshot, changes = _parts(spark, out, before=number)
+            changes.append(change)
+            if not snapshot or spark.read.parquet(*changes).count() >= spark.read.parquet(*snapshot).count():
+                _merged(spark, snapshot + changes).write.mode("overwrite").parquet(f"{out}/snapshots/batch_id={number}")
 
     return run_batches(articles, out, write, until_done=until_done)
 

@@ -54,3 +54,15 @@ def test_any_order_and_a_restart_give_the_same_table(spark, tmp_path):
 
 def test_nothing_has_arrived(spark, tmp_path):
     assert not current_articles(spark, str(tmp_path)).collect()
+
+
+def test_snapshots_are_written_only_when_the_changes_match_them(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), tmp_path / "out"
+    day = dt.datetime(2026, 1, 1)
+    for i in range(16):
+        row = (i, "t", "x", ["x"], 0, "s", day, day)
+        spark.createDataFrame([row], ARTICLE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    start_current_articles(read_table_stream(spark, folder, files_per_batch=1), str(out), batches_per_snapshot=1)
+    written = [int(path.name.split("=")[1]) for path in (out / "snapshots").iterdir()]
+    assert sorted(written) == [0, 1, 3, 7, 15]
+    assert [row.id for row in current_articles(spark, str(out)).orderBy("id").collect()] == list(range(16))
