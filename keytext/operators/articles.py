@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from keytext.functions.stopwords import english_stop_words
 from keytext.functions.text import SENTENCE_CUT, nonempty_content, unicode_word_tokens
 
 ROW_KEY = "_row"
 
+# Words that one task takes apart into rows at most, longer single texts aside; a word of a
+# text counts as eight letters.
+WORDS_PER_PARTITION = 1_000_000
+LETTERS_PER_WORD = 8
+
 
 def select_articles(df: DataFrame) -> DataFrame:
     """Articles a keyword job can use: content present and not ''; white space stays."""
@@ -37,15 +44,22 @@ def keyword_corpus(articles: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     )
 
 
-def by_row(df: DataFrame, key: str = ROW_KEY) -> DataFrame:
+def by_row(df: DataFrame, key: str = ROW_KEY, text_col: str = "words") -> DataFrame:
     """Hash-partition rows on their row key, once per job.
 
     Every per-row operator (term counts, RAKE, rankings, the title join) is keyed by
     the row key first, so after this one exchange none of them shuffles again, and
     every branch of a job that starts from the same partitioned corpus reuses the
     same shuffle output instead of scanning the table again.
+
+    ``text_col``, a text or a word list, is what those operators take apart. The number of
+    partitions follows its length over all rows, so a task's memory doesn't grow with the table.
     """
-    return df.repartition(key)
+    is_list = isinstance(df.schema[text_col].dataType, ArrayType)
+    words = F.array_size(text_col) if is_list else F.length(text_col) / LETTERS_PER_WORD
+    total = df.agg(F.sum(words)).first()[0] or 0
+    least = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(least, math.ceil(total / WORDS_PER_PARTITION)), key)
 
 
 # Microsecond timestamps in row fingerprints, so rows apart by a microsecond differ.

@@ -111,7 +111,7 @@ def rake_keyphrases(
     keep = list(keep)
     rows = df.select(key, *keep, text_col)
     if not partitioned:
-        rows = by_row(rows, key)
+        rows = by_row(rows, key, text_col)
     cands = rake_candidates(rows, stop_words, text_col=text_col, key=key, keep=keep)
     scores = rake_phrase_scores(cands, key=key, keep=keep)
     ranked = rank_within(scores, [key], "score", "phrase", k)

@@ -14,7 +14,7 @@ from keytext.plans.keywords import fitted_weights
 
 def _corpus(spark: SparkSession, tables_dir: str, cols: tuple[str, ...] = ("id", "content")) -> DataFrame:
     """Usable rows, keyed and partitioned by row once for the whole job."""
-    return by_row(keyword_corpus(articles(spark, tables_dir)).select(ROW_KEY, *cols))
+    return by_row(keyword_corpus(articles(spark, tables_dir)).select(ROW_KEY, *cols), text_col="content")
 
 
 def rake_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,8 +79,6 @@ def article_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_phrase_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC publication day, the twenty phrases most often among rows' top-ten lists."""
     corpus = keyword_corpus(articles(spark, tables_dir), extra=["published_at"])
-    dated = by_row(corpus.where(F.col("published_at").isNotNull()).select(ROW_KEY, "id", "content", "published_at"))
-    top = rake.rake_keyphrases(
-        dated, stop_word_values(spark, tables_dir), k=10, keep=["id", "published_at"], partitioned=True
-    )
+    dated = corpus.where(F.col("published_at").isNotNull()).select(ROW_KEY, "id", "content", "published_at")
+    top = rake.rake_keyphrases(dated, stop_word_values(spark, tables_dir), k=10, keep=["id", "published_at"])
     return rake.daily_top_phrases(top, k=20)
