@@ -127,6 +127,16 @@ def lazy_walk(n: int, i: np.ndarray, j: np.ndarray, w: np.ndarray, damping: floa
     return s, steps, int(n - np.count_nonzero(live))
 
 
+# Articles taken apart at a time: a large table arrives in batches of thousands.
+ARTICLES_AT_ONCE = 256
+
+
+def _few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rb in batches:
+        for start in range(0, rb.num_rows, ARTICLES_AT_ONCE):
+            yield rb.slice(start, ARTICLES_AT_ONCE)
+
+
 class _Batch:
     """Flat NumPy views of a batch's ``array<array<string>>`` column."""
 
@@ -160,7 +170,7 @@ def score_batches(
     Scores are parallel to the sentences. Null content gives nulls; an empty list
     gives no scores and 0 steps.
     """
-    for rb in batches:
+    for rb in _few_at_once(batches):
         b = _Batch(rb.column(content_col))
         flat, offsets, steps, n_edges, n_iso = [], [0], [], [], []
         for r in range(b.n_rows):
@@ -252,7 +262,7 @@ def edge_batches(
                 i, j, sim = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([sim, sim])
             yield r, i, j, sim
 
-    for rb in batches:
+    for rb in _few_at_once(batches):
         for rows, src, dst, weight in _in_groups(article_edges(_Batch(rb.column(content_col)))):
             base = rb.select(keep).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(

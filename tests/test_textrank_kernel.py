@@ -60,3 +60,15 @@ def test_edges_come_in_bounded_batches(monkeypatch, limit):
         for i, j, w in zip(*textrank.similarity_pairs(*_arrays(sentences or []), 0.3)):
             want[k, i, j] = want[k, j, i] = w
     assert got == want and len(got) == sum(batch.num_rows for batch in out)
+
+
+def test_a_large_batch_is_taken_apart_a_few_articles_at_a_time(monkeypatch):
+    seen = []
+    sizes = textrank._Batch.__init__
+    monkeypatch.setattr(textrank, "ARTICLES_AT_ONCE", 2)
+    monkeypatch.setattr(textrank._Batch, "__init__", lambda b, content: (seen.append(len(content)), sizes(b, content))[1])
+    articles = [[["a", "b", "c"], ["a", "b", str(i)]] for i in range(5)]
+    batch = pa.record_batch({"id": pa.array(range(5)), "content": pa.array(articles)})
+    edges = pa.Table.from_batches(textrank.edge_batches([batch], "content", ["id"], 0.5, False))
+    assert seen == [2, 2, 1]
+    assert edges["id"].to_pylist() == list(range(5))
