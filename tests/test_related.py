@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from keytext.operators import related
 from keytext.operators.related import related_articles
 
 
@@ -23,3 +24,19 @@ def test_common_keywords_lose_no_pair(spark, group_size):
         ranked = sorted(s for s in scores if s[0] < 0)[:4]
         want += [(a, rank, b, -score) for rank, (score, b) in enumerate(ranked, 1)]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_large_groups_never_receive_keyword_lists(spark, monkeypatch):
+    """Articles that share one common keyword are related through its smallest ids, without a comparison."""
+    tables = {}
+
+    def kept(df, name):
+        tables.setdefault(name, []).append(df.localCheckpoint())
+        return tables[name][-1]
+
+    monkeypatch.setattr(related, "stored", kept)
+    rows = [(i, t, w) for i in range(40) for t, w in [("common", 1.0), (f"own{i}", 3.0)]]
+    got = related_articles(spark.createDataFrame(rows, "id long, term string, idf double"), k=2, group_size=5).collect()
+    first = {i: [j for j in range(3) if j != i][:2] for i in range(40)}
+    assert sorted(map(tuple, got)) == [(i, rank, j, 1.0) for i in range(40) for rank, j in enumerate(first[i], 1)]
+    assert tables["first-of-groups"][0].count() == 80
