@@ -3,9 +3,10 @@
 Texts are lower-cased (A-Z only), cut into pieces at punctuation and line ends, and
 pieces into words. A phrase is a run of two to five words of one piece.
 
-1. Words and word pairs are counted. Those frequent enough are kept as a bitmap of
-   fixed size, which every task gets: a longer phrase can only be frequent if all its
-   pairs are. Two pairs may share a bit, which costs work but never a phrase.
+1. Words and word pairs are counted, then the triples whose pairs are frequent. Those
+   frequent enough are kept as a bitmap of fixed size, which every task gets: a longer
+   phrase can only be frequent if all its triples are. Two runs may share a bit, which
+   costs work but never a phrase.
 2. Each task counts the phrases that pass in a HAT-trie: inner nodes keyed by word ids
    above hash containers, which burst into a node of their own once they grow large.
    When the trie is full, whole subtrees leave it as sorted runs.
@@ -19,7 +20,7 @@ rows count each time. A language without frequent phrases gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,14 @@ from keytext.workspace import stored
 LONGEST = 5
 LEAST = 100
 TOP = 2000
-# Bits for frequent words and pairs, whatever the size of the corpus: 16 MB.
+# Bits for frequent words, pairs and triples, whatever the size of the corpus: 16 MB.
 FILTER_BITS = 1 << 27
 _BITMAP_BITS = 1 << 15
 # Texts are joined to blocks of about this many bytes before they are cut into words.
 _BLOCK = 1 << 20
-_PAIRS_HELD = 1 << 22
+# A task counts so many word runs at once and passes the counts on in batches of so many rows.
+_RUNS_HELD = 1 << 22
+_BATCH_ROWS = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -105,39 +108,87 @@ def _longer(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(runs[: len(words)] * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and each pair of neighbours occurs; ids differ between languages."""
-    held, size = [], 0
+def _passing(
+    words: Words, code: np.uint64, bits: np.ndarray, longest: int, looked_up: int = 3
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the ids and first words of the runs whose parts of up to ``looked_up`` words are all frequent."""
+    runs = mix(words.ids ^ code)
+    passing = np.ones(len(runs), bool)
+    for length in range(1, longest + 1):
+        if length > 1:
+            runs = _longer(runs, words.ids[length - 1 :])
+            passing = passing[:-1] & passing[1:]
+        if length == 2:
+            passing &= words.piece[1:] == words.piece[:-1]
+        if length <= looked_up:
+            bit = runs[passing] % np.uint64(FILTER_BITS)
+            passing[passing] = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        yield runs[passing], np.flatnonzero(passing)
+
+
+def _words_and_pairs(words: Words, code: np.uint64) -> list[np.ndarray]:
+    ids = mix(words.ids ^ code)
+    return [ids, _longer(ids, words.ids[1:])[words.piece[1:] == words.piece[:-1]]]
+
+
+def _triples(bits: np.ndarray):
+    """Finds the runs of three words whose pairs are frequent."""
 
-    def counted() -> pa.RecordBatch:
-        ids, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(counts)], ["gram", "n"])
+    def triples(words: Words, code: np.uint64) -> list[np.ndarray]:
+        *_, (ids, _) = _passing(words, code, bits, longest=3, looked_up=2)
+        return [ids]
+
+    return triples
+
+
+def _count_runs(find: Callable[[Words, np.uint64], list[np.ndarray]]):
+    """Counts the word runs that ``find`` lists for a block of text; ids differ between languages."""
+
+    def counted(ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ids.sort()
+        first = np.ones(len(ids), bool)
+        first[1:] = ids[1:] != ids[:-1]
+        starts = np.flatnonzero(first)
+        for at in range(0, len(starts), _BATCH_ROWS):
+            part = starts[at : at + _BATCH_ROWS + 1]
+            counts = np.diff(part, append=len(ids)) if at + _BATCH_ROWS >= len(starts) else np.diff(part)
+            runs = ids[part[: len(counts)]].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(counts)], ["gram", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty(_RUNS_HELD, np.uint64)
+        size = 0
+        for lang, raw in _blocks(batches):
+            for ids in find(Words(raw), _lang_code(lang)):
+                while len(ids):
+                    part = ids[: len(held) - size]
+                    held[size : size + len(part)] = part
+                    size, ids = size + len(part), ids[len(part) :]
+                    if size == len(held):
+                        yield from counted(held)
+                        size = 0
+        yield from counted(held[:size])
 
-    for lang, raw in _blocks(batches):
-        words = Words(raw)
-        ids = mix(words.ids ^ _lang_code(lang))
-        pairs = _longer(ids, words.ids[1:])[words.piece[1:] == words.piece[:-1]]
-        held += [ids, pairs]
-        size += len(ids) + len(pairs)
-        if size >= _PAIRS_HELD:
-            yield counted()
-            held, size = [], 0
-    if held:
-        yield counted()
+    return count
 
 
 def frequent_bits(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the bits of all words and pairs found at least ``least`` times."""
-    counts = docs.mapInArrow(_count_pairs, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    bit = F.pmod("gram", F.lit(FILTER_BITS))
-    bitmaps = (
-        counts.where(F.col("n") >= least)
-        .groupBy(F.floor(bit / _BITMAP_BITS).alias("place"))
-        .agg(F.bitmap_construct_agg(bit % _BITMAP_BITS).alias("bits"))
-    )
+    """A bitmap with the bits of all words, pairs and triples found at least ``least`` times."""
     bits = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
-    for row in bitmaps.collect():
-        bits[row.place] = np.frombuffer(row.bits, np.uint8)
+    bit = F.pmod("gram", F.lit(FILTER_BITS))
+
+    def add(find: Callable[[Words, np.uint64], list[np.ndarray]]) -> None:
+        counts = docs.mapInArrow(_count_runs(find), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+        bitmaps = (
+            counts.where(F.col("n") >= least)
+            .groupBy(F.floor(bit / _BITMAP_BITS).alias("place"))
+            .agg(F.bitmap_construct_agg(bit % _BITMAP_BITS).alias("bits"))
+        )
+        for row in bitmaps.collect():
+            bits[row.place] |= np.frombuffer(row.bits, np.uint8)
+
+    add(_words_and_pairs)
+    add(_triples(bits.reshape(-1)))
     return bits.reshape(-1)
 
 
@@ -202,24 +253,6 @@ def _phrases(node: Branch | dict[bytes, int]) -> Iterator[tuple[bytes, int]]:
         yield from node.items()
 
 
-def _passing(words: Words, code: np.uint64, bits: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the ids and first words of the runs in which all words and pairs are frequent."""
-
-    def frequent(ids: np.ndarray) -> np.ndarray:
-        bit = ids % np.uint64(FILTER_BITS)
-        return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-    runs = mix(words.ids ^ code)
-    passing = frequent(runs)
-    yield runs[passing], np.flatnonzero(passing)
-    runs = _longer(runs, words.ids[1:])
-    pairs = passing = frequent(runs) & (words.piece[1:] == words.piece[:-1])
-    for length in range(2, longest + 1):
-        yield runs[passing], np.flatnonzero(passing)
-        runs = _longer(runs, words.ids[length:])
-        passing = passing[: len(runs)] & pairs[length - 1 :]
-
-
 def _count_phrases(bits: np.ndarray, longest: int, held_phrases: int):
     def rows(lang: str, runs: Iterator[list[tuple[bytes, int]]]) -> Iterator[pa.RecordBatch]:
         for run in runs:
@@ -255,7 +288,7 @@ def _count_phrases(bits: np.ndarray, longest: int, held_phrases: int):
     return count
 
 
-def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, held_phrases: int = 1_000_000) -> DataFrame:
+def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, held_phrases: int = 500_000) -> DataFrame:
     """``lang, phrase, n``: every phrase and word found ``least`` times or more.
 
     The empty phrase stands for all words of a language. ``held_phrases`` bounds the

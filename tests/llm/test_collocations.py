@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
-from keytext.llm.collocations import PhraseTrie, Words, collocations, phrase_counts
+from keytext.llm.collocations import PhraseTrie, Words, _count_phrases, collocations, frequent_bits, phrase_counts
 
 
 def documents() -> list[tuple]:
@@ -68,6 +69,13 @@ def test_a_full_trie_loses_no_phrase(spark):
     assert got == {key: c for key, c in want.items() if c >= 3 or not key[1]}
 
 
+def test_rare_triples_of_frequent_pairs_are_not_held(spark):
+    text = ". ".join(map(" ".join, product("abcdef", repeat=3)))
+    docs = spark.createDataFrame([("en", text)], "lang string, text string")
+    runs = docs.mapInArrow(_count_phrases(frequent_bits(docs, 12), 5, 1000), "lang string, phrase string, n long").collect()
+    assert {r.phrase: r.n for r in runs if " " in r.phrase} == {" ".join(pair): 12 for pair in product("abcdef", repeat=2)}
+
+
 def test_no_documents(spark):
     assert not collocations(spark.createDataFrame([], "lang string, text string")).collect()
 
