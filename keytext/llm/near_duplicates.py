@@ -10,7 +10,8 @@ documents link when their sets' Jaccard similarity reaches the threshold.
 2. Documents with the same prefix and set size form one group, so copies count once.
 3. Groups that share a prefix shingle meet in a bucket, named after one group of those
    that hold the shingle. Similar groups thus meet once or twice, not once per shingle.
-4. Buckets are expanded to the groups' distinct sets and compared exactly. Large
+4. Buckets are expanded to the groups' distinct sets and compared exactly. Only texts
+   marked in a bitmap of their ids are sent there. Large
    buckets are split into blocks; after blocks are compared within themselves, only
    sets outside their bucket's main component visit the other blocks.
 
@@ -45,6 +46,9 @@ SHARED_PERCENT = 12
 HOLDER_PARTS = 256
 # Sets compared at once in one task.
 BLOCK_SETS = 512
+# Bits that mark the documents to compare, whatever their number: 16 MB.
+MARK_BITS = 1 << 27
+_BITMAP_BITS = 1 << 15
 
 
 def shingle_set(text: np.ndarray) -> np.ndarray:
@@ -217,6 +221,16 @@ def _links(members: DataFrame, texts: DataFrame, keys: list[str], percent: int)
     return rows.groupBy(*keys).applyInArrow(_compare(percent), "a long, b long")
 
 
+def _marked(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts of ``nodes``, found before any text is sent; a few others may share their bits."""
+    bit = F.pmod(F.xxhash64("node"), F.lit(MARK_BITS))
+    place, at = F.floor(bit / _BITMAP_BITS).alias("place"), bit % _BITMAP_BITS
+    marks = nodes.groupBy(place).agg(F.bitmap_construct_agg(at).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (at / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    placed = texts.withColumn("place", place).join(F.broadcast(marks), "place")
+    return placed.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def _telling(met: DataFrame, percent: int) -> DataFrame:
     """Leaves out groups that share too little to link, and the buckets that others stand in for.
 
@@ -271,7 +285,8 @@ def near_duplicate_components(
             "block": F.expr(f"cast(pmod(xxhash64(node), ceil(size / {block_sets})) as int)"),
         }
     )
-    texts = rows.select(F.col("id").alias("node"), "text")
+    blocked = stored(blocked, "blocks")
+    texts = _marked(rows.select(F.col("id").alias("node"), "text"), blocked)
     own = blocked.select("bucket", "block", "node", F.col("node").alias("component"), F.lit(True).alias("pivot"))
     links = stored(_links(own, texts, ["bucket", "block"], percent), "set-links")
 

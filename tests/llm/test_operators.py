@@ -96,6 +96,12 @@ def test_near_duplicates(docs, block_sets):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_only_texts_to_compare_are_sent(spark):
+    texts = spark.range(1000).selectExpr("id as node", "concat('text ', id) as text")
+    sent = {r.node for r in near_duplicates._marked(texts, spark.range(0, 1000, 50).toDF("node")).collect()}
+    assert sent >= set(range(0, 1000, 50)) and len(sent) < 25
+
+
 def test_packing_places_every_piece_once(docs):
     got = packing.pack_documents(docs, TOKENIZER, capacity=256).toPandas().sort_values(["sequence_id", "offset"])
     ends = got.offset + got.length
